@@ -105,10 +105,21 @@ class Lake:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, *paths: str) -> None:
-        """Make written versions visible, in the order given."""
+    def publish(self, *paths: str, note: str = "") -> None:
+        """Make written versions visible, in the order given; ``note`` is kept with each."""
         for p in paths:
-            storage.touch(self.spark, f"{p}/{PUBLISHED}")
+            storage.touch(self.spark, f"{p}/{PUBLISHED}", note)
+
+    def published_note(self, layer: str, table: str) -> str | None:
+        """The note of the newest published version, or None when nothing is published."""
+        path = self.published_path(layer, table)
+        return storage.read_text(self.spark, f"{path}/{PUBLISHED}") if path else None
+
+    def published_paths(self, layer: str, table: str) -> list[str]:
+        """Every published version, oldest first (for append-only tables)."""
+        base = self._table_dir(layer, table)
+        return [f"{base}/{v}" for v in self._versions(layer, table)
+                if storage.exists(self.spark, f"{base}/{v}/{PUBLISHED}")]
 
     def write_snapshot(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Write and publish a snapshot in full, then read it back."""
