@@ -15,7 +15,10 @@ The cursor protocol, per table:
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -82,8 +85,13 @@ def advance_cursor(lake: Lake, table: str, watermark: datetime, run_ts: datetime
 
 
 def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
-                  lookback: timedelta = timedelta(0)) -> ExtractOutcome:
-    """Land the rows of ``source`` changed since ``table``'s cursor as one new batch."""
+                  lookback: timedelta = timedelta(0),
+                  state_lock: threading.Lock | None = None) -> ExtractOutcome:
+    """Land the rows of ``source`` changed since ``table``'s cursor as one new batch.
+
+    ``state_lock`` serialises cursor updates when several tables are extracted at once;
+    each table's own row is only ever changed by its own extract.
+    """
     spec = TABLES[table]
     run_ts = _utc(run_ts)
     stored = lookup_cursor(lake.cursors(), table)
@@ -94,24 +102,32 @@ def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
     if written.rows == 0:
         return ExtractOutcome(table, 0, cursor, "OK", None)
     watermark = max(cursor, _utc(written.max_version))
-    advance_cursor(lake, table, watermark, run_ts)
+    with state_lock or nullcontext():
+        advance_cursor(lake, table, watermark, run_ts)
     return ExtractOutcome(table, written.rows, watermark, "OK", written.label)
 
 
 def extract_tables(lake: Lake, sources: Mapping[str, DataFrame], run_ts: datetime,
-                   lookback: timedelta = timedelta(0), raise_on_failure: bool = True
-                   ) -> list[ExtractOutcome]:
+                   lookback: timedelta = timedelta(0), raise_on_failure: bool = True,
+                   parallelism: int = 4) -> list[ExtractOutcome]:
     """Extract each table with its own cursor; a failing table does not stop the others.
 
-    Raises ``ExtractFailed`` after all tables were tried if any of them failed.
+    Tables are independent Spark jobs, so up to ``parallelism`` of them are submitted at
+    once from driver threads and share the executors. Raises ``ExtractFailed`` after all
+    tables were tried if any of them failed.
     """
-    outcomes = []
-    for table, source in sources.items():
+    lock = threading.Lock()
+
+    def one(item: tuple[str, DataFrame]) -> ExtractOutcome:
+        table, source = item
         try:
-            outcomes.append(extract_table(lake, table, source, run_ts, lookback))
+            return extract_table(lake, table, source, run_ts, lookback, lock)
         except Exception:  # reported per table; raised once all tables were tried
             old = lookup_cursor(lake.cursors(), table)
-            outcomes.append(ExtractOutcome(table, 0, old or EPOCH, "FAILED"))
+            return ExtractOutcome(table, 0, old or EPOCH, "FAILED")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(one, sources.items()))
     if raise_on_failure and any(o.status != "OK" for o in outcomes):
         raise ExtractFailed(outcomes)
     return outcomes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,21 +40,27 @@ def rebuild_silver(lake: Lake, table: str) -> SilverOutcome:
     """
     spec = TABLES[table]
     seen, kept = Observation(f"bronze_{table}"), Observation(f"silver_{table}")
-    bronze = lake.bronze(table).observe(seen, F.count(F.lit(1)).alias("n"))
-    silver = current_rows(bronze, spec).observe(kept, F.count(F.lit(1)).alias("n"))
+    landed = lake.bronze(table).observe(seen, F.count(F.lit(1)).alias("n"))
+    silver = current_rows(landed, spec).observe(kept, F.count(F.lit(1)).alias("n"))
     path = lake.write_version("silver", table, silver)
     lake.publish(path)
     return SilverOutcome(table, int(seen.get["n"]), int(kept.get["n"]), "OK")
 
 
-def refresh_silver(lake: Lake, tables: tuple[str, ...] = SILVER_CORE_TABLES) -> list[SilverOutcome]:
-    """Rebuild each table; a failing table does not stop the others, but fails the job."""
-    outcomes = []
-    for t in tables:
+def refresh_silver(lake: Lake, tables: tuple[str, ...] = SILVER_CORE_TABLES,
+                   parallelism: int = 4) -> list[SilverOutcome]:
+    """Rebuild each table; a failing table does not stop the others, but fails the job.
+
+    The tables are independent jobs, submitted concurrently from driver threads.
+    """
+    def one(t: str) -> SilverOutcome:
         try:
-            outcomes.append(rebuild_silver(lake, t))
+            return rebuild_silver(lake, t)
         except Exception:  # reported per table, raised below
-            outcomes.append(SilverOutcome(t, 0, 0, "FAILED"))
+            return SilverOutcome(t, 0, 0, "FAILED")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(one, tables))
     failed = [o.table for o in outcomes if o.status != "OK"]
     if failed:
         raise TableFailures(f"silver refresh failed for {failed}", [tuple(o.__dict__.values())
