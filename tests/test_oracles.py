@@ -71,6 +71,9 @@ JOBS = [
     (changes.retire_broken_categories, changes.RETIRE_BROKEN_CATEGORIES_SQL),
     (tree.category_tree_paths, tree.CATEGORY_TREE_PATHS_SQL),
     (tree.category_revenue_rollup, tree.CATEGORY_REVENUE_ROLLUP_SQL),
+    (analytics.product_margin, analytics.PRODUCT_MARGIN_SQL),
+    (analytics.verified_reviews, analytics.VERIFIED_REVIEWS_SQL),
+    (history.source_freshness, history.SOURCE_FRESHNESS_SQL),
 ]
 
 

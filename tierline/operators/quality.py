@@ -121,16 +121,15 @@ def repeated_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_unique(df: DataFrame, spec: TableSpec, table: str | None = None,
                  columns: Sequence[str] | None = None) -> DataFrame:
-    """Non-null values minus distinct non-null values, per key column; nulls may repeat."""
-    spark = df.sparkSession
+    """Non-null values minus distinct non-null values, per key column; nulls may repeat.
+
+    All key columns of a table are counted in one aggregation; Spark plans the distinct
+    counts as one partial aggregation per column over the same scan.
+    """
     columns = list(columns or (spec.key, *spec.alternate_keys))
-    extra = repeated_values(df, columns).groupBy("column_name").agg(
-        F.sum(F.col("copies") - 1).alias("violations"))
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(extra, "column_name", "left")
-    v = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
-    return out.select(F.lit(table or spec.name).alias("table_name"), "column_name",
-                      v.alias("violations"), (v == 0).alias("passed"))
+    row = df.agg(*[(F.count(c) - F.count_distinct(c)).alias(f"c{i}")
+                   for i, c in enumerate(columns)]).toDF(*columns)
+    return _unpivot_counts(row, table or spec.name, columns)
 
 
 def check_key_gate(df: DataFrame, table: str, key: str) -> DataFrame:

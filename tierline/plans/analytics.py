@@ -436,3 +436,63 @@ SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalised_email,
        list_sort(list(customer_id)) AS customer_ids
 FROM {current_sql('customers')} c WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+# ---- further shop metrics ------------------------------------------------------
+
+def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue against cost at the product's current cost price.
+
+    ``cost`` is units times the current ``cost_price`` (null when it is unknown); margin
+    and margin rate follow from it. Items are summed per product before the join.
+    """
+    items = delivered_items(current(spark, folder, "orders"), current(spark, folder, "order_items"))
+    per_product = metrics.units_and_revenue(items, "product_id")
+    products = current(spark, folder, "products").select("product_id", "name", "cost_price")
+    cost = (F.col("total_units_sold").cast("decimal(20,0)") * F.col("cost_price")).cast(MONEY20)
+    j = per_product.join(products, "product_id", "inner").withColumn("cost", cost)
+    margin = (F.col("total_revenue") - F.col("cost")).cast(MONEY20)
+    rate = F.when(F.col("total_revenue") != 0, margin.cast("double") / F.col("total_revenue").cast("double"))
+    return j.select("product_id", "name", "total_units_sold", "total_revenue", "cost",
+                    margin.alias("margin"), rate.alias("margin_rate"))
+
+
+def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: reviews, and how many come from a customer with a delivered purchase of it.
+
+    Delivered (customer, product) pairs are made distinct before the semi join, so a
+    best-selling product contributes one row per buyer, not one per line.
+    """
+    orders = filter_status(current(spark, folder, "orders"), DELIVERED).select("order_id", "customer_id")
+    bought = current(spark, folder, "order_items").select("order_id", "product_id").join(
+        orders, "order_id").select("customer_id", "product_id").distinct().withColumn("_b", F.lit(True))
+    reviews = current(spark, folder, "reviews").select("review_id", "product_id", "customer_id", "rating")
+    j = reviews.join(bought, ["customer_id", "product_id"], "left")
+    verified = F.col("_b").isNotNull()
+    return j.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(verified).alias("verified"),
+        F.avg(F.when(verified, F.col("rating"))).alias("verified_avg_rating"),
+        F.avg(F.when(~verified, F.col("rating"))).alias("unverified_avg_rating"))
+
+
+PRODUCT_MARGIN_SQL = f"""
+WITH g AS ({PRODUCT_PERFORMANCE_SQL}),
+     p AS {current_sql('products')}
+SELECT g.product_id, g.name, g.total_units_sold, g.total_revenue,
+       CAST(g.total_units_sold * p.cost_price AS DECIMAL(20,2)) AS cost,
+       CAST(g.total_revenue - g.total_units_sold * p.cost_price AS DECIMAL(20,2)) AS margin,
+       CASE WHEN g.total_revenue <> 0 THEN
+            CAST(g.total_revenue - g.total_units_sold * p.cost_price AS DOUBLE) / CAST(g.total_revenue AS DOUBLE) END AS margin_rate
+FROM g JOIN p USING (product_id)
+"""
+
+VERIFIED_REVIEWS_SQL = f"""
+WITH b AS (SELECT DISTINCT o.customer_id, i.product_id FROM {_I} i
+           JOIN {_O} o ON o.order_id = i.order_id AND o.order_status = 'DELIVERED'),
+     r AS (SELECT r.*, b.customer_id IS NOT NULL AS v FROM {current_sql('reviews')} r
+           LEFT JOIN b ON b.customer_id = r.customer_id AND b.product_id = r.product_id)
+SELECT product_id, COUNT(*)::BIGINT AS reviews, COUNT(*) FILTER (WHERE v)::BIGINT AS verified,
+       AVG(rating) FILTER (WHERE v)::DOUBLE AS verified_avg_rating,
+       AVG(rating) FILTER (WHERE NOT v)::DOUBLE AS unverified_avg_rating
+FROM r GROUP BY product_id
+"""

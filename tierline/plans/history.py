@@ -252,3 +252,31 @@ SELECT product_id,
        quantity, reserved_quantity, quantity - reserved_quantity AS available
 FROM s
 """
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed table: batches, last landing, newest landed version and the stored cursor.
+
+    ``cursor_lag_seconds`` is how far the stored cursor trails the newest landed version;
+    a table without a stored cursor (its next run is a full load) has a null cursor.
+    """
+    parts = [tables.bronze(spark, folder, t).agg(
+        F.lit(t).alias("table_name"), F.count_distinct(BATCH_COLUMN).alias("batches"),
+        F.max(BATCH_COLUMN).alias("last_extracted_at"),
+        F.max("updated_at").alias("newest_version")) for t in LANDED_TABLES]
+    landed = _union(parts)
+    cursors = tables.given(spark, folder, "etl_watermarks").select(
+        "table_name", F.col("watermark_value").alias("cursor"), "last_run")
+    return landed.join(cursors, "table_name", "left").select(
+        "table_name", "batches", "last_extracted_at", "newest_version", "cursor", "last_run",
+        X.seconds_between(F.col("cursor"), F.col("newest_version")).alias("cursor_lag_seconds"))
+
+
+SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(DISTINCT extracted_at)::BIGINT AS batches, "
+    f"MAX(extracted_at) AS last_extracted_at, MAX(updated_at) AS newest_version, "
+    f"(SELECT MAX(watermark_value) FROM etl_watermarks WHERE table_name = '{t}') AS cursor, "
+    f"(SELECT MAX(last_run) FROM etl_watermarks WHERE table_name = '{t}') AS last_run, "
+    f"CAST(trunc((epoch_us(MAX(updated_at)) - epoch_us((SELECT MAX(watermark_value) FROM etl_watermarks "
+    f"WHERE table_name = '{t}'))) / 1000000.0) AS BIGINT) AS cursor_lag_seconds FROM bronze_{t}"
+    for t in LANDED_TABLES)

@@ -71,11 +71,14 @@ class Lake:
 
         An empty batch creates no batch directory. Spark names every file uniquely, so a
         second run within the same second adds files instead of replacing the first.
+        Rows are sorted by version within each file (oldest first), which keeps the
+        Parquet min/max statistics on ``updated_at`` tight for later cursor filters.
         """
         spec = TABLES[table]
         label = f"{table}_{run_ts.strftime('%Y%m%d_%H%M%S')}"
         obs = Observation(f"batch_{table}_{uuid.uuid4().hex[:8]}")
         (batch.select(*spec.bronze_schema().names)
+         .sortWithinPartitions(spec.version, spec.key)
          .withColumn(BATCH_ID, F.lit(label))
          .observe(obs, F.count(F.lit(1)).alias("rows"),
                   F.max(spec.version).alias("max_version"))
