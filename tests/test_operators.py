@@ -223,3 +223,32 @@ def test_components_match_union_find(spark):
     pairs = [(ns[0], x) for ns in by_key.values() for x in ns]
     want = _union_find(pairs)
     assert got == {n: want[n] for n in got}
+
+
+# ---- neighbours within a key --------------------------------------------------------
+
+@pytest.mark.parametrize("buckets", [1, 4, 16])
+def test_neighbours_split_a_hot_key(spark, buckets):
+    # Key 1 holds most rows, so range partitioning spreads it over several pieces.
+    rows = [(1, i, i * 10) for i in range(200)] + [(2, i, None) for i in range(3)] + [(3, 0, 7)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint").repartition(7)
+    from tierline.operators.sequence import neighbours
+    got = {(r.k, r.o): (r.prev_v, r.next_v, r.prev_o, r.next_o)
+           for r in neighbours(df, "k", "o", ["v", "o"], buckets).collect()}
+    want = {}
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (o, v) in enumerate(items):
+            prev = items[i - 1] if i > 0 else (None, None)
+            nxt = items[i + 1] if i + 1 < len(items) else (None, None)
+            want[(k, o)] = (prev[1], nxt[1], prev[0], nxt[0])
+    assert got == want
+
+
+def test_shift_timestamp(spark):
+    df = spark.createDataFrame([(t(12),)], "ts timestamp")
+    got = df.select(X.shift_timestamp(F.col("ts"), 2, -3)).first()[0]
+    assert got.astimezone(UTC) == datetime(2026, 1, 3, 9, tzinfo=UTC)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.expressions import batch_label, seconds_between
 from tierline.operators.latest import latest_per_key
+from tierline.operators.sequence import neighbours
 from tierline.specs import BATCH_COLUMN, VERSION_COLUMN, TableSpec
 
 
@@ -47,31 +48,34 @@ def versions(bronze: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def validity_intervals(vers: DataFrame, spec: TableSpec) -> DataFrame:
-    """Type-2 history: ``valid_from`` is the version, ``valid_to`` the next one's."""
-    w = Window.partitionBy(spec.key).orderBy(VERSION_COLUMN)
-    return (vers.withColumn("valid_from", F.col(VERSION_COLUMN))
-            .withColumn("valid_to", F.lead(VERSION_COLUMN).over(w))
-            .withColumn("is_current", F.col("valid_to").isNull()))
+    """Type-2 history: ``valid_from`` is the version, ``valid_to`` the next one's.
+
+    The next version comes from ``neighbours``, which splits a key with very many
+    versions across tasks instead of sorting all of them in one.
+    """
+    nxt = neighbours(vers, spec.key, VERSION_COLUMN, [VERSION_COLUMN])
+    return (nxt.withColumn("valid_from", F.col(VERSION_COLUMN))
+            .withColumn("valid_to", F.col(f"next_{VERSION_COLUMN}"))
+            .withColumn("is_current", F.col("valid_to").isNull())
+            .drop(f"next_{VERSION_COLUMN}", f"prev_{VERSION_COLUMN}"))
 
 
 def value_periods(vers: DataFrame, key: str, value: str) -> DataFrame:
     """Runs of consecutive versions with an equal ``value`` merged into periods.
 
-    A value returning to an earlier one starts a new period. All three windows share
-    the key partitioning, so the versions are shuffled and sorted once.
+    A period starts at a key's first version and at every version whose value differs
+    from the version before it (a value returning to an earlier one starts a new
+    period); it lasts until the next start. Both steps use ``neighbours``, so no key's
+    whole history is sorted in one task.
     """
-    w = Window.partitionBy(key).orderBy(VERSION_COLUMN)
-    starts = vers.withColumn("_prev", F.lag(value).over(w)).withColumn(
-        "_new", F.when(F.lag(VERSION_COLUMN).over(w).isNull()
-                       | ~F.col("_prev").eqNullSafe(F.col(value)), 1).otherwise(0))
-    numbered = starts.withColumn("_period", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    periods = numbered.groupBy(key, "_period").agg(
-        F.min(VERSION_COLUMN).alias("valid_from"),
-        F.min_by(value, VERSION_COLUMN).alias(value))
-    wp = Window.partitionBy(key).orderBy("valid_from")
-    return periods.withColumn("valid_to", F.lead("valid_from").over(wp)).select(
-        key, value, "valid_from", "valid_to")
+    near = neighbours(vers.select(key, VERSION_COLUMN, value), key, VERSION_COLUMN,
+                      [VERSION_COLUMN, value])
+    starts = near.where(F.col(f"prev_{VERSION_COLUMN}").isNull()
+                        | ~F.col(f"prev_{value}").eqNullSafe(F.col(value))).select(
+        key, VERSION_COLUMN, value)
+    periods = neighbours(starts, key, VERSION_COLUMN, [VERSION_COLUMN])
+    return periods.select(key, value, F.col(VERSION_COLUMN).alias("valid_from"),
+                          F.col(f"next_{VERSION_COLUMN}").alias("valid_to"))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:

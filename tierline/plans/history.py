@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import expressions as X
 from tierline.operators import history as H
 from tierline.operators.latest import current_rows
+from tierline.operators.sequence import neighbours
 from tierline.plans.common import current_sql, fresh_lake
 from tierline.sources import tables
 from tierline.specs import BATCH_COLUMN, LANDED_TABLES, TABLES
@@ -134,9 +135,9 @@ def daily_stock_levels(spark: SparkSession, folder: str, start: date = PERIOD_ST
         "product_id", day.alias("day")).agg(
         F.max_by(F.struct("quantity", "reserved_quantity"),
                  F.struct("updated_at", BATCH_COLUMN)).alias("lvl"))
-    w = Window.partitionBy("product_id").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(end))
-    spans = last_per_day.select("product_id", "lvl", F.sequence("day", until).alias("days"))
+    with_next = neighbours(last_per_day, "product_id", "day", ["day"])
+    until = F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(end))
+    spans = with_next.select("product_id", "lvl", F.sequence("day", until).alias("days"))
     return spans.select("product_id", F.explode("days").alias("day"), "lvl").select(
         "product_id", "day", F.col("lvl.quantity").alias("quantity"),
         F.col("lvl.reserved_quantity").alias("reserved_quantity"),

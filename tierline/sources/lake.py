@@ -118,6 +118,10 @@ class Lake:
         path = self.published_path(layer, table)
         return storage.read_text(self.spark, f"{path}/{PUBLISHED}") if path else None
 
+    def note_of(self, path: str) -> str:
+        """The note kept with one published version."""
+        return storage.read_text(self.spark, f"{path}/{PUBLISHED}")
+
     def published_paths(self, layer: str, table: str) -> list[str]:
         """Every published version, oldest first (for append-only tables)."""
         base = self._table_dir(layer, table)
