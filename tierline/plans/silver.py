@@ -36,15 +36,17 @@ def rebuild_silver(lake: Lake, table: str) -> SilverOutcome:
     """Rebuild one silver table from its whole bronze history and publish it.
 
     The new snapshot goes to a new version and is published after the write commits,
-    so the old snapshot may itself be an input. Row counts are observed during the write.
+    so the old snapshot may itself be an input. The written row count is observed in the
+    write's own (final) stage, where a retried task is counted once; the landed row count
+    is a separate count, which reads no column values.
     """
     spec = TABLES[table]
-    seen, kept = Observation(f"bronze_{table}"), Observation(f"silver_{table}")
-    landed = lake.bronze(table).observe(seen, F.count(F.lit(1)).alias("n"))
+    kept = Observation(f"silver_{table}")
+    landed = lake.bronze(table)
     silver = current_rows(landed, spec).observe(kept, F.count(F.lit(1)).alias("n"))
     path = lake.write_version("silver", table, silver)
     lake.publish(path)
-    return SilverOutcome(table, int(seen.get["n"]), int(kept.get["n"]), "OK")
+    return SilverOutcome(table, int(landed.count()), int(kept.get["n"]), "OK")
 
 
 def refresh_silver(lake: Lake, tables: tuple[str, ...] = SILVER_CORE_TABLES,
