@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 
 from tierline.operators import quality as Q
 from tierline.plans.common import current, current_sql, fresh_lake
-from tierline.plans.silver import rebuild_silver
+from tierline.plans.silver import rebuild_silver, refresh_silver
 from tierline.sources import tables
 from tierline.specs import LANDED_TABLES, REFERENCES, TABLES, TableSpec
 
 CHECKED_TABLES = LANDED_TABLES + ("categories", "suppliers")
 
 
-def checked_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Current rows of the eight landed tables, and categories and suppliers as given."""
-    inputs = {t: current(spark, folder, t) for t in LANDED_TABLES}
+def checked_inputs(spark: SparkSession, folder: str, materialize: bool = False
+                   ) -> dict[str, DataFrame]:
+    """Current rows of the eight landed tables, and categories and suppliers as given.
+
+    With ``materialize`` the current rows are written once as silver tables (concurrently)
+    and read back, for checks that use a table several times: every use then scans the
+    written snapshot instead of repeating the latest-per-key shuffle.
+    """
+    if materialize:
+        lake = fresh_lake(spark, folder)
+        refresh_silver(lake, LANDED_TABLES)
+        inputs = {t: lake.read("silver", t) for t in LANDED_TABLES}
+    else:
+        inputs = {t: current(spark, folder, t) for t in LANDED_TABLES}
     inputs["categories"] = tables.given(spark, folder, "categories")
     inputs["suppliers"] = tables.given(spark, folder, "suppliers")
     return inputs
@@ -60,7 +71,7 @@ def check_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan counts of the eleven declared references; null passes."""
-    inputs = checked_inputs(spark, folder)
+    inputs = checked_inputs(spark, folder, materialize=True)
     return Q.union_all(Q.check_foreign_key(inputs[r.child], r, inputs[r.parent],
                                            TABLES[r.parent].key) for r in REFERENCES)
 
@@ -77,7 +88,7 @@ def conform_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per offending row and check, for key, range, allowed and reference rules."""
-    inputs = checked_inputs(spark, folder)
+    inputs = checked_inputs(spark, folder, materialize=True)
     parts = [Q.unique_violation_rows(inputs[t], TABLES[t], t) for t in CHECKED_TABLES]
     for t in CHECKED_TABLES:
         rows = Q.rule_violation_rows(inputs[t], TABLES[t], t)
