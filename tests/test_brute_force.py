@@ -84,3 +84,24 @@ def test_demand_forecast_matches_direct_sums(spark, small):
         assert math.isclose(r.std_daily_units, std, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(r.forecast_daily_units, level, rel_tol=1e-9, abs_tol=1e-12)
         assert r.suggested_reorder_level == math.ceil(level * lead + z * std * math.sqrt(lead))
+
+
+def test_carrier_delay_quantiles_within_rank_error(spark, odd):
+    rows = duck_rows(duck(odd), """
+        SELECT lower(regexp_replace(regexp_replace(carrier, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')),
+               epoch_us(delivered_at) - epoch_us(estimated_delivery)
+        FROM (""" + _CURRENT.format(t="bronze_shipping", k="shipping_id") + """)
+        WHERE shipping_status = 'DELIVERED' AND delivered_at IS NOT NULL
+          AND estimated_delivery IS NOT NULL""")
+    by_carrier = defaultdict(list)
+    for k, micros in rows:
+        by_carrier[k].append(micros / 3_600_000_000.0)
+    got = estimates.carrier_delay_quantiles(spark, odd).collect()
+    assert {r.carrier_key for r in got} == set(by_carrier)
+    for r in got:
+        values = by_carrier[r.carrier_key]
+        n = len(values)
+        assert r.delivered == n
+        for q, v in ((0.5, r.p50_delay_hours), (0.95, r.p95_delay_hours)):
+            assert sum(x < v for x in values) / n <= q + 0.01
+            assert sum(x <= v for x in values) / n >= q - 0.01

@@ -74,6 +74,7 @@ JOBS = [
     (analytics.product_margin, analytics.PRODUCT_MARGIN_SQL),
     (analytics.verified_reviews, analytics.VERIFIED_REVIEWS_SQL),
     (history.source_freshness, history.SOURCE_FRESHNESS_SQL),
+    (history.inventory_stockout_days, history.INVENTORY_STOCKOUT_DAYS_SQL),
 ]
 
 

@@ -110,3 +110,21 @@ def stock_demand_forecast(spark: SparkSession, folder: str, alpha: float = 0.3,
         forecast.alias("forecast_daily_units"),
         F.col("reorder_level").alias("current_reorder_level"),
         suggested.cast("int").alias("suggested_reorder_level"))
+
+
+def carrier_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of delivery delay in hours per carrier.
+
+    Carriers are normalised (trimmed, inner spaces collapsed, lower case); the delay is
+    ``delivered_at - estimated_delivery`` over delivered shipments with both times set.
+    The quantile sketch keeps the rank error near ``1 / QUANTILE_ACCURACY``.
+    """
+    ship = current(spark, folder, "shipping").where(
+        (F.col("shipping_status") == "DELIVERED") & F.col("delivered_at").isNotNull()
+        & F.col("estimated_delivery").isNotNull())
+    delay = X.hours_between(F.col("estimated_delivery"), F.col("delivered_at"))
+    q = F.percentile_approx(delay, [0.5, 0.95], QUANTILE_ACCURACY)
+    return ship.groupBy(X.normalise_name(F.col("carrier")).alias("carrier_key")).agg(
+        F.count(F.lit(1)).alias("delivered"), q.alias("q")).select(
+        "carrier_key", "delivered", F.col("q")[0].alias("p50_delay_hours"),
+        F.col("q")[1].alias("p95_delay_hours"))

@@ -281,3 +281,26 @@ SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
     f"CAST(trunc((epoch_us(MAX(updated_at)) - epoch_us((SELECT MAX(watermark_value) FROM etl_watermarks "
     f"WHERE table_name = '{t}'))) / 1000000.0) AS BIGINT) AS cursor_lag_seconds FROM bronze_{t}"
     for t in LANDED_TABLES)
+
+
+def inventory_stockout_days(spark: SparkSession, folder: str, start: date = PERIOD_START,
+                            end: date = PERIOD_END) -> DataFrame:
+    """Per product: days with a known stock level, days with nothing available, and the
+    first and last such day, from the end-of-day levels."""
+    levels = daily_stock_levels(spark, folder, start, end)
+    out = F.col("available") <= 0
+    per = levels.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("days_tracked"), F.count_if(out).alias("stockout_days"),
+        F.min(F.when(out, F.col("day"))).alias("first_stockout"),
+        F.max(F.when(out, F.col("day"))).alias("last_stockout"))
+    return per.where(F.col("stockout_days") > 0)
+
+
+INVENTORY_STOCKOUT_DAYS_SQL = f"""
+WITH levels AS ({DAILY_STOCK_LEVELS_SQL})
+SELECT product_id, COUNT(*)::BIGINT AS days_tracked,
+       COUNT(*) FILTER (WHERE available <= 0)::BIGINT AS stockout_days,
+       MIN(day) FILTER (WHERE available <= 0) AS first_stockout,
+       MAX(day) FILTER (WHERE available <= 0) AS last_stockout
+FROM levels GROUP BY product_id HAVING COUNT(*) FILTER (WHERE available <= 0) > 0
+"""
