@@ -147,21 +147,23 @@ def delete_with_references(parent: DataFrame, key: str, requested: DataFrame,
     parent row goes, cascading children go with it and set-null children lose the link.
     Returns ``(report, new parent, {child name: new child})``. The report has the key,
     ``outcome``, ``blocked_by`` (restricting children, comma-joined, null when deleted)
-    and ``removed_<child>`` counts of cascaded rows (0 when refused). Children are
-    reduced to one row per referenced key before they meet the requests.
+    and ``removed_<child>`` counts of cascaded rows (0 when refused). Children are cut
+    to the rows naming a requested key, then reduced to one row per key.
     """
-    req = requested.select(key).distinct()
+    keys = requested.select(key).distinct()
+    req = keys
     blockers: list[Column] = []
     for ch in children:
+        # Only child rows that name a requested key matter: a semi join against the
+        # (usually small) requests runs before any child aggregation.
+        hits = (ch.df.select(F.col(ch.column).alias(key)).where(F.col(key).isNotNull())
+                .join(keys, key, "left_semi"))
         if ch.rule == "restrict":
-            refs = (ch.df.where(F.col(ch.column).isNotNull()).groupBy(ch.column).agg(
-                F.lit(True).alias(f"_by_{ch.name}")).withColumnRenamed(ch.column, key))
-            req = req.join(refs, key, "left")
+            req_flags = hits.groupBy(key).agg(F.lit(True).alias(f"_by_{ch.name}"))
             blockers.append(F.when(F.col(f"_by_{ch.name}").isNotNull(), F.lit(ch.name)))
         else:
-            per = (ch.df.where(F.col(ch.column).isNotNull()).groupBy(ch.column).agg(
-                F.count(F.lit(1)).alias(f"_n_{ch.name}")).withColumnRenamed(ch.column, key))
-            req = req.join(per, key, "left")
+            req_flags = hits.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n_{ch.name}"))
+        req = req.join(req_flags, key, "left")
     blocked = F.concat_ws(",", *blockers) if blockers else F.lit("")
     report = req.withColumn("blocked_by", F.when(blocked != "", blocked)).withColumn(
         "outcome", F.when(F.col("blocked_by").isNull(), "deleted").otherwise("refused"))
