@@ -23,7 +23,8 @@ def parent_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
     A chain stops at a null parent (``root``), at a parent that names no node
     (``missing_parent``) or just before a node would repeat (``cycle``). Returns the
     node, ``chain`` (ids from the node upward), ``labels`` (the same order) and ``stop``.
-    One round extends every open chain by one step.
+    One round extends every open chain by one step; a chain is never longer than the
+    number of nodes, and the walk raises rather than return open chains.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -48,8 +49,8 @@ def parent_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
             F.when(step, F.col("_up")).otherwise(F.col("_next")).alias("_next"),
             stop.alias("stop")).checkpoint(eager=True)
         if state.where(F.col("stop").isNull()).isEmpty():
-            break
-    return state.drop("_next")
+            return state.drop("_next")
+    raise RuntimeError(f"parent chains still open after {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame, node: str, link: str,
@@ -75,5 +76,5 @@ def connected_components(edges: DataFrame, node: str, link: str,
         moved = not new.where(F.col("_moved")).isEmpty()
         labels = new.drop("_moved")
         if not moved:
-            break
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+            return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    raise RuntimeError(f"components still changing after {max_rounds} rounds")
