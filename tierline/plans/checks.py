@@ -3,30 +3,47 @@ schema conformance, offending rows and the orders quarantine."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import quality as Q
 from tierline.plans.common import current, current_sql, fresh_lake
-from tierline.plans.silver import rebuild_silver, refresh_silver
+from tierline.plans.silver import rebuild_silver
 from tierline.sources import tables
 from tierline.specs import LANDED_TABLES, REFERENCES, TABLES, TableSpec
 
 CHECKED_TABLES = LANDED_TABLES + ("categories", "suppliers")
 
 
+def checked_columns(table: str) -> list[str]:
+    """Columns the key, range, allowed-value and reference checks read from ``table``."""
+    spec = TABLES[table]
+    cols = [spec.key, *spec.alternate_keys, *spec.bounds, *spec.allowed]
+    cols += [r.column for r in REFERENCES if r.child == table]
+    return list(dict.fromkeys(cols))
+
+
 def checked_inputs(spark: SparkSession, folder: str, materialize: bool = False
                    ) -> dict[str, DataFrame]:
     """Current rows of the eight landed tables, and categories and suppliers as given.
 
-    With ``materialize`` the current rows are written once as silver tables (concurrently)
-    and read back, for checks that use a table several times: every use then scans the
-    written snapshot instead of repeating the latest-per-key shuffle.
+    With ``materialize`` the current rows are written once per table (concurrently),
+    narrowed to the columns any check reads, for checks that use a table several times:
+    every use then scans that narrow copy instead of repeating the latest-per-key shuffle.
     """
     if materialize:
         lake = fresh_lake(spark, folder)
-        refresh_silver(lake, LANDED_TABLES)
-        inputs = {t: lake.read("silver", t) for t in LANDED_TABLES}
+
+        def narrow(t: str) -> DataFrame:
+            cols = checked_columns(t)
+            path = lake.write_version("work", t, current(spark, folder, t).select(*cols))
+            lake.publish(path)
+            return spark.read.parquet(path)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            inputs = dict(zip(LANDED_TABLES, pool.map(narrow, LANDED_TABLES)))
     else:
         inputs = {t: current(spark, folder, t) for t in LANDED_TABLES}
     inputs["categories"] = tables.given(spark, folder, "categories")
