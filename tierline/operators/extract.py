@@ -9,16 +9,14 @@ The cursor protocol, per table:
    greatest version are observed on the rows actually written, never on a second scan
    of a live source that may have changed in between;
 4. only then publish a new state with the cursor at the greater of old and new, and
-   ``last_run`` at the run time. An empty batch writes nothing and changes no state;
+   ``last_run`` at the run time (one state write for all tables of a run). An empty batch writes nothing and changes no state;
    a failed write leaves the cursor where it was, so a rerun repeats rows, losing none.
 """
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -72,25 +70,32 @@ def filter_changed_since(df: DataFrame, cursor: datetime,
 
 
 def advance_cursor(lake: Lake, table: str, watermark: datetime, run_ts: datetime) -> None:
-    """Publish a new state in which ``table``'s cursor is ``watermark`` and last run ``run_ts``.
+    """Publish a new state in which ``table``'s cursor is ``watermark`` and last run ``run_ts``."""
+    advance_cursors(lake, {table: (watermark, run_ts)})
+
+
+def advance_cursors(lake: Lake, moves: Mapping[str, tuple[datetime, datetime]]) -> None:
+    """Publish one new state with the given tables' cursors and last runs replaced.
 
     The state holds one row per table, so it is small; the rest of its rows are kept.
     """
+    if not moves:
+        return
     spark = lake.spark
     schema = TABLES["etl_watermarks"].schema
     old = lake.cursors()
-    new_row = spark.createDataFrame([(table, _utc(watermark), _utc(run_ts))], schema)
-    state = old.where(F.col("table_name") != F.lit(table)).unionByName(new_row)
+    new_rows = spark.createDataFrame(
+        [(t, _utc(w), _utc(r)) for t, (w, r) in moves.items()], schema)
+    state = old.where(~F.col("table_name").isin(*moves)).unionByName(new_rows)
     lake.write_snapshot("state", "etl_watermarks", state.coalesce(1))
 
 
 def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
-                  lookback: timedelta = timedelta(0),
-                  state_lock: threading.Lock | None = None) -> ExtractOutcome:
+                  lookback: timedelta = timedelta(0), advance: bool = True) -> ExtractOutcome:
     """Land the rows of ``source`` changed since ``table``'s cursor as one new batch.
 
-    ``state_lock`` serialises cursor updates when several tables are extracted at once;
-    each table's own row is only ever changed by its own extract.
+    With ``advance`` the cursor is published right after the batch; otherwise the caller
+    publishes it (``extract_tables`` publishes all advanced cursors in one state write).
     """
     spec = TABLES[table]
     run_ts = _utc(run_ts)
@@ -102,7 +107,7 @@ def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
     if written.rows == 0:
         return ExtractOutcome(table, 0, cursor, "OK", None)
     watermark = max(cursor, _utc(written.max_version))
-    with state_lock or nullcontext():
+    if advance:
         advance_cursor(lake, table, watermark, run_ts)
     return ExtractOutcome(table, written.rows, watermark, "OK", written.label)
 
@@ -113,21 +118,23 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame], run_ts: datetim
     """Extract each table with its own cursor; a failing table does not stop the others.
 
     Tables are independent Spark jobs, so up to ``parallelism`` of them are submitted at
-    once from driver threads and share the executors. Raises ``ExtractFailed`` after all
-    tables were tried if any of them failed.
+    once from driver threads and share the executors. Once every table was tried, the
+    cursors of the tables whose batch was written are published in one state write (a
+    crash before it only repeats those rows on the next run). Raises ``ExtractFailed``
+    after that if any table failed.
     """
-    lock = threading.Lock()
-
     def one(item: tuple[str, DataFrame]) -> ExtractOutcome:
         table, source = item
         try:
-            return extract_table(lake, table, source, run_ts, lookback, lock)
+            return extract_table(lake, table, source, run_ts, lookback, advance=False)
         except Exception:  # reported per table; raised once all tables were tried
             old = lookup_cursor(lake.cursors(), table)
             return ExtractOutcome(table, 0, old or EPOCH, "FAILED")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(one, sources.items()))
+    advance_cursors(lake, {o.table_name: (o.watermark, run_ts) for o in outcomes
+                           if o.status == "OK" and o.rows > 0})
     if raise_on_failure and any(o.status != "OK" for o in outcomes):
         raise ExtractFailed(outcomes)
     return outcomes
