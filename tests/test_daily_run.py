@@ -156,3 +156,61 @@ def test_failed_gate_leaves_gold(spark, work):
     with pytest.raises(quality.QualityGateFailed):
         daily_run(lake, twice, RUN2)
     assert _gold(lake.read("gold", "product_performance")) == before
+
+
+def test_one_failing_table_does_not_stop_the_others(spark, work):
+    from tierline.operators.extract import ExtractFailed, extract_tables
+    lake = Lake(spark, work)
+    sources = _sources(spark, 1)
+    # A source whose key cannot be cast fails while its batch is written.
+    sources["customers"] = spark.createDataFrame([], TABLES["customers"].schema).unionByName(
+        _orders(spark, [(1, "PENDING", "2026-01-01 10:00:00")]).select(
+            F.expr("cast('x' as bigint)").alias("customer_id")), allowMissingColumns=True)
+    with pytest.raises(ExtractFailed) as err:
+        extract_tables(lake, sources, RUN1)
+    status = {o.table_name: o.status for o in err.value.outcomes}
+    assert status == {"orders": "OK", "order_items": "OK", "products": "OK", "customers": "FAILED"}
+    assert lookup_cursor(lake.cursors(), "orders") == ts("2026-01-01 12:00:00")
+    assert lookup_cursor(lake.cursors(), "customers") is None
+
+
+def test_silver_refresh_reports_and_raises_on_an_unreadable_table(spark, work):
+    from tierline.plans.silver import TableFailures, refresh_silver
+
+    class Unreadable(Lake):
+        def bronze(self, table):
+            if table == "products":
+                raise OSError("unreadable")
+            return super().bronze(table)
+
+    extract_table(Lake(spark, work), "orders", _sources(spark, 1)["orders"], RUN1)
+    lake = Unreadable(spark, work)
+    with pytest.raises(TableFailures) as err:
+        refresh_silver(lake, ("orders", "products"))
+    assert [r[-1] for r in err.value.report] == ["OK", "FAILED"]
+    assert lake.read("silver", "orders").count() == 3
+
+
+def test_gate_stops_when_silver_is_missing(spark, work):
+    lake = Lake(spark, work)
+    with pytest.raises(FileNotFoundError):
+        quality.quality_gate(quality.check_key_gate(lake.read("silver", "orders"), "orders",
+                                                    "order_id"))
+
+
+def test_batches_are_cast_to_the_declared_schema(spark, work):
+    lake = Lake(spark, work)
+    narrow = spark.createDataFrame(
+        [(1, 100, "PENDING", D("9.99"), D("0.00"), D("0.80"), "x", ts("2026-01-01 10:00:00"),
+          ts("2026-01-01 10:00:00"))],
+        "order_id int, customer_id int, order_status string, total_amount decimal(3,2), "
+        "discount_amount decimal(3,2), tax_amount decimal(3,2), shipping_address string, "
+        "created_at timestamp, updated_at timestamp")
+    extract_table(lake, "orders", narrow, RUN1)
+    wide = _sources(spark, 2)["orders"]
+    extract_table(lake, "orders", wide, RUN2)
+    landed = lake.bronze("orders")
+    assert dict(landed.dtypes)["total_amount"] == "decimal(12,2)"
+    assert dict(landed.dtypes)["order_id"] == "bigint"
+    # The second run lands orders 1 to 4; order 5 lies behind the cursor.
+    assert landed.count() == 1 + 4
