@@ -7,7 +7,7 @@ and the incoming rows are reduced to one row per key before they meet the target
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -140,7 +140,9 @@ class Child:
 
 
 def delete_with_references(parent: DataFrame, key: str, requested: DataFrame,
-                           children: Sequence[Child]) -> tuple[DataFrame, DataFrame, dict]:
+                           children: Sequence[Child],
+                           materialize: Callable[[DataFrame], DataFrame] | None = None
+                           ) -> tuple[DataFrame, DataFrame, dict]:
     """Decide each requested delete against the references to it.
 
     A request is refused when any restricting child refers to the key; otherwise the
@@ -148,7 +150,9 @@ def delete_with_references(parent: DataFrame, key: str, requested: DataFrame,
     Returns ``(report, new parent, {child name: new child})``. The report has the key,
     ``outcome``, ``blocked_by`` (restricting children, comma-joined, null when deleted)
     and ``removed_<child>`` counts of cascaded rows (0 when refused). Children are cut
-    to the rows naming a requested key, then reduced to one row per key.
+    to the rows naming a requested key, then reduced to one row per key. ``materialize``
+    (for example a write and read-back) is applied to the report once, so that the new
+    snapshots and the returned report all derive from one computed copy.
     """
     keys = requested.select(key).distinct()
     req = keys
@@ -174,6 +178,8 @@ def delete_with_references(parent: DataFrame, key: str, requested: DataFrame,
             ).otherwise(F.lit(0)).cast("bigint"))
     report = report.select(key, "outcome", "blocked_by",
                            *[c for c in report.columns if c.startswith("removed_")])
+    if materialize is not None:
+        report = materialize(report)
     deleted = report.where(F.col("outcome") == "deleted").select(key)
     new_parent = parent.join(deleted, key, "left_anti")
     new_children = {}

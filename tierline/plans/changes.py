@@ -87,12 +87,13 @@ def delete_stale_orders(spark: SparkSession, folder: str, run_ts: datetime = RUN
     items = current(spark, folder, "order_items")
     requested = orders.where((F.col("order_status") == "PENDING")
                              & (F.col("updated_at") < F.lit(run_ts - STALE_AFTER)))
+    lake = fresh_lake(spark, folder)
     report, new_orders, new_children = M.delete_with_references(
         orders, "order_id", requested, [
             M.Child("order_items", items, "order_id", "cascade"),
             M.Child("payments", current(spark, folder, "payments"), "order_id", "restrict"),
-            M.Child("shipping", current(spark, folder, "shipping"), "order_id", "restrict")])
-    lake = fresh_lake(spark, folder)
+            M.Child("shipping", current(spark, folder, "shipping"), "order_id", "restrict")],
+        materialize=lambda df: lake.write_snapshot("work", "order_deletes", df))
     paths = [lake.write_version("silver", "orders", new_orders),
              lake.write_version("silver", "order_items", new_children["order_items"])]
     lake.publish(*paths)
@@ -104,12 +105,13 @@ def purge_deleted_products(spark: SparkSession, folder: str) -> DataFrame:
     """Hard-delete soft-deleted products with their stock rows, unless sold or reviewed."""
     products = current(spark, folder, "products")
     requested = products.where(F.col("deleted_at").isNotNull())
+    lake = fresh_lake(spark, folder)
     report, new_products, new_children = M.delete_with_references(
         products, "product_id", requested, [
             M.Child("inventory", current(spark, folder, "inventory"), "product_id", "cascade"),
             M.Child("order_items", current(spark, folder, "order_items"), "product_id", "restrict"),
-            M.Child("reviews", current(spark, folder, "reviews"), "product_id", "restrict")])
-    lake = fresh_lake(spark, folder)
+            M.Child("reviews", current(spark, folder, "reviews"), "product_id", "restrict")],
+        materialize=lambda df: lake.write_snapshot("work", "product_deletes", df))
     paths = [lake.write_version("silver", "products", new_products),
              lake.write_version("silver", "inventory", new_children["inventory"])]
     lake.publish(*paths)
@@ -123,9 +125,11 @@ def retire_broken_categories(spark: SparkSession, folder: str) -> DataFrame:
     cats = tables.given(spark, folder, "categories")
     chains = parent_chains(cats, "category_id", "parent_id")
     requested = chains.where(F.col("stop") != ROOT).select(F.col("node").alias("category_id"))
+    lake = fresh_lake(spark, folder)
     report, kept, _ = M.delete_with_references(
         cats, "category_id", requested,
-        [M.Child("products", current(spark, folder, "products"), "category_id", "restrict")])
+        [M.Child("products", current(spark, folder, "products"), "category_id", "restrict")],
+        materialize=lambda df: lake.write_snapshot("work", "category_deletes", df))
     deleted = report.where(F.col("outcome") == "deleted").select(
         F.col("category_id").alias("parent_id")).withColumn("_gone", F.lit(True))
     marked = kept.join(deleted, "parent_id", "left")
@@ -134,7 +138,7 @@ def retire_broken_categories(spark: SparkSession, folder: str) -> DataFrame:
     new_cats = marked.select(*[
         F.when(F.col("_gone").isNull(), F.col("parent_id")).cast("bigint").alias("parent_id")
         if c == "parent_id" else F.col(c) for c in cats.columns])
-    fresh_lake(spark, folder).write_snapshot("silver", "categories", new_cats)
+    lake.write_snapshot("silver", "categories", new_cats)
     out = report.join(detached.withColumnRenamed("parent_id", "category_id"), "category_id", "left")
     return out.select("category_id", "outcome", F.when(
         F.col("outcome") == "deleted", F.coalesce(F.col("children_detached"), F.lit(0))
