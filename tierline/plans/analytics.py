@@ -15,6 +15,7 @@ from tierline.operators import metrics
 from tierline.operators.metrics import DELIVERED, delivered_items, filter_status
 from tierline.plans.common import current, current_sql
 from tierline.plans.gold import PRODUCT_PERFORMANCE_SQL, product_performance_frame
+from tierline.session import checkpoint_dir
 from tierline.sources import tables
 
 MONEY20 = "decimal(20,2)"
@@ -219,7 +220,9 @@ def basket_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> DataF
     on order id; adaptive execution splits an oversized order across tasks.
     """
     items = delivered_items(current(spark, folder, "orders"), current(spark, folder, "order_items"))
-    baskets = items.select("order_id", "product_id").distinct()
+    # The (order, product) set feeds both the order count and the pairs: computed once.
+    checkpoint_dir(spark)
+    baskets = items.select("order_id", "product_id").distinct().checkpoint(eager=True)
     n_orders = baskets.select("order_id").distinct().count()
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") >= min_orders).select("product_id")

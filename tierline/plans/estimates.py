@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierline.functions import expressions as X
 from tierline.operators.metrics import delivered_items
 from tierline.plans.common import current
+from tierline.session import checkpoint_dir
 from tierline.sources import tables
 from tierline.specs import LANDED_TABLES, ORDER_STATUSES, TABLES
 
@@ -50,7 +51,10 @@ def approx_top_sellers(spark: SparkSession, folder: str, support: float = 0.01,
     none below ``support - error``: the cut sits halfway between the two.
     """
     items = delivered_items(current(spark, folder, "orders"), current(spark, folder, "order_items"))
-    per_product = items.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("u"))
+    # One row per product, used for the total and the cut: computed once.
+    checkpoint_dir(spark)
+    per_product = items.groupBy("product_id").agg(
+        F.sum("quantity").cast("double").alias("u")).checkpoint(eager=True)
     total = per_product.agg(F.sum("u")).first()[0] or 0.0
     cut = (support - error / 2) * total
     return per_product.where(F.col("u") >= F.lit(cut)).select(
@@ -83,8 +87,9 @@ def stock_demand_forecast(spark: SparkSession, folder: str, alpha: float = 0.3,
     orders = current(spark, folder, "orders")
     items = delivered_items(orders, current(spark, folder, "order_items"))
     day_of = orders.select("order_id", X.utc_date(F.col("created_at")).alias("day"))
+    checkpoint_dir(spark)
     daily = items.join(day_of, "order_id").groupBy("product_id", "day").agg(
-        F.sum("quantity").cast("double").alias("units"))
+        F.sum("quantity").cast("double").alias("units")).checkpoint(eager=True)
     span = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
     if span["a"] is None:
         first_day = last_day = None
