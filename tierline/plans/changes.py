@@ -58,16 +58,23 @@ def update_order_status(spark: SparkSession, folder: str, cutoff: datetime = CUT
 
 
 def _new_orders(spark: SparkSession, folder: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    target, incoming = split_at(spark, folder, "orders", cutoff)
-    first = first_per_key(incoming, "order_id").join(target.select("order_id"), "order_id",
-                                                      "left_anti")
-    return target, first
+    """Keys known at the cutoff, and the first incoming row of every order new since.
+
+    Which keys a snapshot holds does not depend on which version of each is current, so
+    the known keys come straight from the rows landed before the cutoff (one narrow
+    column), with no latest-per-key shuffle of the wide table.
+    """
+    landed = tables.bronze(spark, folder, "orders")
+    known = landed.where(F.col(BATCH_COLUMN) < F.lit(cutoff)).select("order_id")
+    incoming = landed.where(F.col(BATCH_COLUMN) >= F.lit(cutoff))
+    first = first_per_key(incoming, "order_id").join(known, "order_id", "left_anti")
+    return known, first
 
 
 def assign_order_keys(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Dense new keys above the current maximum for orders new since the cutoff."""
-    target, first = _new_orders(spark, folder, cutoff)
-    top = target.agg(F.max("order_id")).first()[0] or 0
+    known, first = _new_orders(spark, folder, cutoff)
+    top = known.agg(F.max("order_id")).first()[0] or 0
     keyed = M.assign_dense_keys(first.select("order_id", "created_at"),
                                 ["created_at", "order_id"], int(top), "new_order_id")
     return keyed.select(F.col("order_id").alias("original_order_id"), "new_order_id", "created_at")
