@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,12 +149,6 @@ def quality_gate(report: DataFrame) -> list:
 
 # ---- references ----------------------------------------------------------------
 
-FK_SCHEMA = T.StructType([
-    T.StructField("child_table", T.StringType()), T.StructField("column_name", T.StringType()),
-    T.StructField("parent_table", T.StringType()), T.StructField("violations", T.LongType()),
-    T.StructField("passed", T.BooleanType())])
-
-
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent key."""
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
@@ -224,11 +218,6 @@ def length_report(df: DataFrame, spec: TableSpec, table: str | None = None) -> D
 
 # ---- offending rows --------------------------------------------------------------
 
-VIOLATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("key_value", T.LongType()),
-    T.StructField("check_name", T.StringType())])
-
-
 def _tag(df: DataFrame, table: str, key: str, check: Column | str) -> DataFrame:
     chk = F.lit(check) if isinstance(check, str) else check
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
@@ -268,7 +257,3 @@ def reference_violation_rows(child: DataFrame, child_spec: TableSpec, ref: Refer
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return _union(parts)
-
-
-def empty_report(spark: SparkSession, schema: T.StructType = CHECK_SCHEMA) -> DataFrame:
-    return spark.createDataFrame([], schema)
