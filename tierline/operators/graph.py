@@ -23,8 +23,9 @@ def parent_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
     A chain stops at a null parent (``root``), at a parent that names no node
     (``missing_parent``) or just before a node would repeat (``cycle``). Returns the
     node, ``chain`` (ids from the node upward), ``labels`` (the same order) and ``stop``.
-    One round extends every open chain by one step; a chain is never longer than the
-    number of nodes, and the walk raises rather than return open chains.
+    One round extends every open chain by one step, and only open chains are carried to
+    the next round; a chain is never longer than the number of nodes, and the walk raises
+    rather than return open chains.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -34,6 +35,7 @@ def parent_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
                          F.lit(None).cast("string").alias("stop"))
     lookup = nodes.select(F.col(node).alias("_id"), F.col(parent).alias("_up"),
                           lab.alias("_label"))
+    finished = []
     for _ in range(max_rounds):
         j = state.join(lookup, state["_next"] == lookup["_id"], "left")
         open_ = F.col("stop").isNull()
@@ -42,14 +44,20 @@ def parent_chains(nodes: DataFrame, node: str, parent: str, label: str | None =
                 .when(open_ & F.array_contains("chain", F.col("_next")), F.lit(CYCLE))
                 .otherwise(F.col("stop")))
         step = open_ & stop.isNull()
-        state = j.select(
+        walked = j.select(
             "node",
             F.when(step, F.concat("chain", F.array("_next"))).otherwise(F.col("chain")).alias("chain"),
             F.when(step, F.concat("labels", F.array("_label"))).otherwise(F.col("labels")).alias("labels"),
             F.when(step, F.col("_up")).otherwise(F.col("_next")).alias("_next"),
             stop.alias("stop")).checkpoint(eager=True)
-        if state.where(F.col("stop").isNull()).isEmpty():
-            return state.drop("_next")
+        # Finished chains stay in this round's checkpoint; only open ones walk on.
+        finished.append(walked.where(F.col("stop").isNotNull()).drop("_next"))
+        state = walked.where(F.col("stop").isNull())
+        if state.isEmpty():
+            out = finished[0]
+            for f in finished[1:]:
+                out = out.unionByName(f)
+            return out
     raise RuntimeError(f"parent chains still open after {max_rounds} rounds")
 
 
