@@ -252,3 +252,11 @@ def test_shift_timestamp(spark):
     df = spark.createDataFrame([(t(12),)], "ts timestamp")
     got = df.select(X.shift_timestamp(F.col("ts"), 2, -3)).first()[0]
     assert got.astimezone(UTC) == datetime(2026, 1, 3, 9, tzinfo=UTC)
+
+
+def test_components_on_a_long_chain(spark):
+    # Node i links to node i + 1 through key i: one component of 60 nodes in a line.
+    edges = [(i, f"k{i}") for i in range(1, 61)] + [(i + 1, f"k{i}") for i in range(1, 60)]
+    df = spark.createDataFrame(edges, "n bigint, k string")
+    got = {r.n: r.component for r in connected_components(df, "n", "k").collect()}
+    assert got == {i: 1 for i in range(1, 61)}

@@ -67,8 +67,9 @@ def connected_components(edges: DataFrame, node: str, link: str,
 
     The graph stays bipartite (node - link value), so a link value shared by many nodes
     costs one edge per node rather than every pair. Labels start at the node id and the
-    minimum is propagated node -> link -> node until nothing changes; a component's id
-    is its smallest node. Returns ``(node, component)`` for nodes with at least one edge.
+    minimum is propagated node -> link -> node, each round followed by a pointer jump
+    (a node takes its label's label), until nothing changes; a component's id is its
+    smallest node. Returns ``(node, component)`` for nodes with at least one edge.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -78,9 +79,15 @@ def connected_components(edges: DataFrame, node: str, link: str,
     for _ in range(max_rounds):
         per_link = e.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
         proposal = e.join(per_link, "k").groupBy("n").agg(F.min("kc").alias("pc"))
-        new = labels.join(proposal, "n", "left").select(
+        stepped = labels.join(proposal, "n", "left").select(
             "n", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"),
-            (F.col("pc") < F.col("c")).alias("_moved")).checkpoint(eager=True)
+            (F.col("pc") < F.col("c")).alias("_moved"))
+        # Pointer jump: a label is itself a node of the same component, so taking its
+        # label too stays within the component and shortens long chains quickly.
+        jumps = labels.select(F.col("n").alias("c"), F.col("c").alias("_cc"))
+        new = stepped.join(jumps, "c", "left").select(
+            "n", F.least(F.col("c"), F.coalesce(F.col("_cc"), F.col("c"))).alias("c"),
+            (F.col("_moved") | (F.col("_cc") < F.col("c"))).alias("_moved")).checkpoint(eager=True)
         moved = not new.where(F.col("_moved")).isEmpty()
         labels = new.drop("_moved")
         if not moved:
