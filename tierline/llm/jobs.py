@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import packing, repeats, simhash
+from tierline.llm import packing, repeats, rules, simhash, token_store, warc
 from tierline.llm.common import SPACES
 
 
@@ -39,3 +39,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and read the archives back, a row per record."""
+    archives = warc.write_archives(_table(spark, folder, "pages"))
+    return warc.read_archives(archives, payloads=False).drop("payload", "url")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to compressed shards and read them back."""
+    return token_store.read_shards(token_store.write_shards(_table(spark, folder, "documents"), vocabulary()))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and say which rules, if any, rule it out."""
+    return rules.apply_rules(_table(spark, folder, "documents"))

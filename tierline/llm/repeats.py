@@ -224,7 +224,8 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", window: int = 35) ->
         return (rows.set_column(place, inner.names[place], pa.array(kept, pa.binary()).cast(pa.string()))
                 .set_column(columns + 1, inner.names[columns + 1], pa.array(removed, pa.int64())))
 
-    some = extended.where(found).groupBy("_group").cogroup(repeats.groupBy("_group")).applyInArrow(cut, inner)
+    # The windows near hits have been sent; they need not travel again with the texts.
+    some = extended.where(found).withColumn("_near", F.lit(b"")).groupBy("_group").cogroup(repeats.groupBy("_group")).applyInArrow(cut, inner)
     result = extended.where(~found).unionByName(some)
     return result.select(*(F.col(f"c{i}").alias(f.name) for i, f in enumerate(fields)))
 
