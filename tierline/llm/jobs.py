@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import packing, repeats, rules, simhash, token_store, warc
+from tierline.llm import boilerplate, metric_tree, mixing, packing, quality, repeats, rules, simhash, token_store, warc
 from tierline.llm.common import SPACES
 
 
@@ -55,3 +55,45 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and say which rules, if any, rule it out."""
     return rules.apply_rules(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, footers and the host's boilerplate."""
+    return boilerplate.extract_text(_table(spark, folder, "pages"))
+
+
+#: Documents scoring less are rejected.
+LEAST_QUALITY = 0.3
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
+    """Learned from four fifths of the labels; the rest stays unseen, to measure the model."""
+    return quality.learn_quality(documents, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, from 0 to 1, and whether it passes."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_quality(documents, quality_model(documents, _table(spark, folder, "labels")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+#: Languages and their shares of all tokens in the mix.
+LANGUAGE_WEIGHTS = {"en": 0.55, "fr": 0.16, "de": 0.15, "es": 0.14}
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document, so that languages have their target shares of all tokens."""
+    documents = _table(spark, folder, "documents")
+    model = mixing.fit_rates(documents, documents, LANGUAGE_WEIGHTS, domain="lang")
+    return mixing.with_rates(documents.select("doc_id", "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return metric_tree.top_k(_table(spark, folder, "embeddings"))
