@@ -27,9 +27,9 @@ from tierline.session import new_work_dir
 MAGIC = b"RPS1"
 HEADER = struct.Struct("<4s5q")  # magic, documents, rules, symbols, end mark, end id
 #: A shard is closed at this many ids.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 2_000_000
 #: Times that pairs are replaced, pairs considered each time, and how often one must occur.
-PASSES, PAIRS, LEAST = 10, 8_000, 12
+PASSES, PAIRS, LEAST = 10, 4_000, 12
 
 
 def find_rules(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,38 +39,46 @@ def find_rules(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     replaced in one pass, no id is the left part of one and the right part of another, so
     the order of replacement does not matter.
     """
-    text = ids.astype(np.uint32)
+    small = end < 60_000  # then names stay within 16 bits too, and a pair takes 32
+    kind, pair_kind, bits, most = (np.uint16, np.uint32, 16, 65_535 - end) if small else (np.uint32, np.uint64, 32, 1 << 20)
+    text = ids.astype(kind)
     rules = np.empty((0, 2), np.uint32)
-    most = 65_535 - end if end < 60_000 else 1 << 20  # names stay within 16 bits where ids do
     for _ in range(PASSES):
-        left, right = text[:-1], text[1:]
-        pairs = left.astype(np.uint64) << np.uint64(32) | right
-        ordered = np.sort(pairs[(left != end) & (right != end) & (left != right)])
-        if not len(ordered):
-            break
-        at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        pairs = text[:-1].astype(pair_kind) << pair_kind(bits)
+        pairs |= text[1:]
+        ordered = np.sort(pairs)
+        at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
         counts = np.diff(np.append(at, len(ordered)))
         often = np.flatnonzero(counts >= LEAST)
         often = often[np.argsort(-counts[often], kind="stable")][:PAIRS]
-        role = np.zeros(end + 1 + len(rules), np.int8)
+        role = np.zeros(end + 1 + len(rules), np.uint8)
         chosen = []
         for pair in ordered[at[often]].tolist():
-            a, b = pair >> 32, pair & 0xFFFFFFFF
-            if role[a] != 2 and role[b] != 1 and len(rules) + len(chosen) < most:
+            a, b = pair >> bits, pair & (1 << bits) - 1
+            if a != b and end not in (a, b) and role[a] != 2 and role[b] != 1 and len(rules) + len(chosen) < most:
                 role[a], role[b] = 1, 2
                 chosen.append(pair)
         if not chosen:
             break
-        new = np.sort(np.array(chosen, np.uint64))
-        places = np.flatnonzero((role[left] == 1) & (role[right] == 2))
-        name = np.minimum(np.searchsorted(new, pairs[places]), len(new) - 1)
-        hit = new[name] == pairs[places]
+        new = np.sort(np.array(chosen, pair_kind))
+        # Small tables find the new name: number the left and the right parts of all new rules.
+        lefts, rights = (np.unique(x.astype(np.int64), return_inverse=True) for x in (
+            new >> pair_kind(bits), new & pair_kind((1 << bits) - 1)))
+        names = np.full((len(lefts[0]), len(rights[0])), -1, np.int16)
+        names[lefts[1], rights[1]] = np.arange(len(new))
+        number = np.zeros(len(role), np.int16)
+        number[lefts[0]], number[rights[0]] = np.arange(len(lefts[0])), np.arange(len(rights[0]))
+        acts = role[text]
+        places = np.flatnonzero((acts[:-1] == 1) & (acts[1:] == 2))
+        name = names[number[text[places]], number[text[places + 1]]]
+        hit = name >= 0
         places = places[hit]
-        text[places] = end + 1 + len(rules) + name[hit]
+        text[places] = end + 1 + len(rules) + name[hit].astype(np.int64)
         keep = np.ones(len(text), bool)
         keep[places + 1] = False
         text = text[keep]
-        rules = np.concatenate([rules, np.stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
+        parts = [new >> pair_kind(bits), new & pair_kind((1 << bits) - 1)]
+        rules = np.concatenate([rules, np.stack(parts, 1).astype(np.uint32)])
     return rules, text
 
 

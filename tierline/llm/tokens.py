@@ -7,6 +7,7 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,6 +18,20 @@ MOST_WORDS = 1_200_000
 PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+class _Cache(dict):
+    """Works out what it does not hold yet."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        self._find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self._find(word)
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added.
 
@@ -30,8 +45,9 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _Cache(self._word)
         self._letters: dict[str, bytes] = {}
+        self._signs: dict[bytes, bytes] = {}
         self._chars: dict[int, str] = {}
         one = self._whole
         self._by_word = one("Ab\n c, d") == one("Ab") + one("c,") + one("d")
@@ -69,26 +85,18 @@ class TextEncoder:
         if not found[2]:
             return ids
         signs = found[2].encode()
-        if signs not in self._cache:
-            self._cache[signs] = self._whole(found[2])
-        return ids + self._cache[signs]
+        if signs not in self._signs:
+            if len(self._signs) > MOST_WORDS // 10:
+                self._signs.clear()
+            self._signs[signs] = self._whole(found[2])
+        return ids + self._signs[signs]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
             return [self._whole(t.decode()) for t in texts]
-        out = []
-        cache = self._cache
-        for i in range(0, len(texts), 200):
-            split = [t.split() for t in texts[i:i + 200]]
-            new = set().union(*split) - cache.keys()
-            if len(cache) + len(self._letters) + len(new) > MOST_WORDS:
-                cache.clear()
-                self._letters.clear()
-                new = set().union(*split)
-            for word in new:
-                cache[word] = self._word(word)
-            out += [b"".join(map(cache.__getitem__, words)) for words in split]
-        return out
+        if len(self._letters) > MOST_WORDS // 2:
+            self._letters.clear()
+        return [b"".join(map(self._cache.__getitem__, t.split())) for t in texts]
 
 
 @functools.lru_cache(maxsize=2)
