@@ -50,6 +50,8 @@ class Mixture:
 
     def members(self, texts: list[bytes]) -> np.ndarray:
         """The probability of each domain for each text; a blank text gets the general shares."""
+        if not self.domains:
+            return np.zeros((len(texts), 0))
         x = np.array([np.append(features(t), 1.0) for t in texts]).reshape(-1, FEATURES + 1)
         return _softmax(x @ self.weights)
 
@@ -92,13 +94,14 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *
 
     Tokens are words between white space. The total is set so that the domain which exceeds
     its target the most keeps its tokens, and the others are repeated until they match. A
-    target for a domain that no labelled document has is left out.
+    target for a domain that no labelled document has is left out; without any domain, all
+    rates are one.
     """
     known = {r[0] for r in labelled.select(domain).where(F.col(domain).isin(list(targets))).distinct().collect()}
     domains = sorted(known)
-    model = learn_domains(labelled, domains, domain, doc_id, text, least)
     if not domains:
-        return model
+        return Mixture([], np.zeros((FEATURES + 1, 0)), least)
+    model = learn_domains(labelled, domains, domain, doc_id, text, least)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
