@@ -214,3 +214,24 @@ def test_batches_are_cast_to_the_declared_schema(spark, work):
     assert dict(landed.dtypes)["order_id"] == "bigint"
     # The second run lands orders 1 to 4; order 5 lies behind the cursor.
     assert landed.count() == 1 + 4
+
+
+def test_missing_history_is_no_empty_table(spark, work, tmp_path):
+    from tierline.plans.checks import orders_quality_gate
+    with pytest.raises(FileNotFoundError):
+        orders_quality_gate(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        Lake(spark, work, history=str(tmp_path)).bronze("orders")
+
+
+def test_unreadable_values_and_sources_fail_their_own_table(spark, work):
+    from tierline.operators.extract import extract_tables
+    lake = Lake(spark, work)
+    sources = _sources(spark, 1)
+    # Made up for the test: an amount that the declared type cannot hold.
+    sources["orders"] = sources["orders"].withColumn("total_amount", F.lit("99999999999999.00"))
+    sources["customers"] = lambda: spark.read.parquet(f"{work}/none")
+    outcomes = {o.table_name: o for o in extract_tables(lake, sources, RUN1, raise_on_failure=False)}
+    assert {t for t, o in outcomes.items() if o.status == "FAILED"} == {"orders", "customers"}
+    assert "total_amount" in outcomes["orders"].error and "none" in outcomes["customers"].error
+    assert lookup_cursor(lake.cursors(), "orders") is None and lake.bronze("orders").isEmpty()

@@ -15,7 +15,7 @@ The cursor protocol, per table:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -42,12 +42,14 @@ class ExtractOutcome:
     watermark: datetime | None
     status: str
     label: str | None = None
+    error: str | None = None
 
 
 class ExtractFailed(RuntimeError):
     def __init__(self, outcomes: list[ExtractOutcome]):
         bad = [o.table_name for o in outcomes if o.status != "OK"]
-        super().__init__(f"extract failed for {bad}")
+        causes = "; ".join(f"{o.table_name}: {o.error}" for o in outcomes if o.error)
+        super().__init__(f"extract failed for {bad}: {causes}")
         self.outcomes = outcomes
 
 
@@ -101,7 +103,7 @@ def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
     run_ts = _utc(run_ts)
     stored = lookup_cursor(lake.cursors(), table)
     cursor = stored or EPOCH
-    batch = (filter_changed_since(conform(source, spec), cursor, lookback, spec.version)
+    batch = (filter_changed_since(conform(source, spec, strict=True), cursor, lookback, spec.version)
              .select(*spec.columns).withColumn(BATCH_COLUMN, F.lit(run_ts)))
     written = lake.append_batch(table, batch, run_ts)
     if written.rows == 0:
@@ -112,24 +114,28 @@ def extract_table(lake: Lake, table: str, source: DataFrame, run_ts: datetime,
     return ExtractOutcome(table, written.rows, watermark, "OK", written.label)
 
 
-def extract_tables(lake: Lake, sources: Mapping[str, DataFrame], run_ts: datetime,
+def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], DataFrame]], run_ts: datetime,
                    lookback: timedelta = timedelta(0), raise_on_failure: bool = True,
                    parallelism: int = 4) -> list[ExtractOutcome]:
     """Extract each table with its own cursor; a failing table does not stop the others.
 
+    A source may be a function that opens it: then a source that cannot be opened fails its
+    own table alone. A value that the declared type cannot hold fails its table too, and the
+    cursor stays, so that the rows come again. Each failure's cause is kept with its outcome.
+
     Tables are independent Spark jobs, so up to ``parallelism`` of them are submitted at
     once from driver threads and share the executors. Once every table was tried, the
     cursors of the tables whose batch was written are published in one state write (a
     crash before it only repeats those rows on the next run). Raises ``ExtractFailed``
     after that if any table failed.
     """
-    def one(item: tuple[str, DataFrame]) -> ExtractOutcome:
+    def one(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> ExtractOutcome:
         table, source = item
         try:
-            return extract_table(lake, table, source, run_ts, lookback, advance=False)
-        except Exception:  # reported per table; raised once all tables were tried
+            return extract_table(lake, table, source() if callable(source) else source, run_ts, lookback, advance=False)
+        except Exception as cause:  # reported per table; raised once all tables were tried
             old = lookup_cursor(lake.cursors(), table)
-            return ExtractOutcome(table, 0, old or EPOCH, "FAILED")
+            return ExtractOutcome(table, 0, old or EPOCH, "FAILED", error=str(cause)[:500])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(one, sources.items()))

@@ -177,12 +177,21 @@ CONFORM_SCHEMA = T.StructType([
     T.StructField("violations", T.LongType()), T.StructField("passed", T.BooleanType())])
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
     """Cast to the declared columns and types; values that cannot be cast become null.
 
+    With ``strict`` the first such value fails the job instead, so that none is lost.
+
     Over-long strings are kept whole; ``length_report`` and ``cast_failures`` say where.
     """
-    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns
+    def cast(f: T.StructField) -> Column:
+        value = F.col(f.name).try_cast(f.dataType)
+        if not strict or df.schema[f.name].dataType == f.dataType:
+            return value
+        said = F.concat(F.lit(f"{spec.name}.{f.name} cannot hold "), F.col(f.name).cast("string"))
+        return F.when(F.col(f.name).isNotNull() & value.isNull(), F.raise_error(said)).otherwise(value)
+
+    cols = [cast(f).alias(f.name) if f.name in df.columns
             else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
     extra = [F.col(c) for c in df.columns if c not in spec.schema.names]
     return df.select(*cols, *extra)

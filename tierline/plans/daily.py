@@ -7,7 +7,7 @@ table keeps its previous version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ def publish_gold(lake: Lake) -> DataFrame:
     return lake.write_snapshot("gold", "product_performance", gold)
 
 
-def daily_run(lake: Lake, sources: Mapping[str, DataFrame], run_ts: datetime,
+def daily_run(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], DataFrame]], run_ts: datetime,
               lookback: timedelta = timedelta(0)
               ) -> tuple[list[ExtractOutcome], list[SilverOutcome], DataFrame]:
     """Run the four stages; returns the extract and silver outcomes and the gold table."""

@@ -20,7 +20,7 @@ from tierline.session import checkpoint_dir
 from tierline.sources import tables
 from tierline.specs import LANDED_TABLES, ORDER_STATUSES, TABLES
 
-DISTINCT_RSD = 0.01  # relative standard deviation of the HyperLogLog++ estimates
+DISTINCT_LOG_K = 16  # sketches of 2^16 registers: about 0.4% standard error
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is about 1 / accuracy
 
 
@@ -29,7 +29,7 @@ def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame
     orders = current(spark, folder, "orders")
     return orders.groupBy(X.utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(DISTINCT_LOG_K))).cast("double").alias(
             "approx_customers"))
 
 
@@ -65,7 +65,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count and estimated distinct keys of every landed table."""
     parts = [tables.bronze(spark, folder, t).agg(
         F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(TABLES[t].key, DISTINCT_RSD).cast("double").alias("approx_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(TABLES[t].key, F.lit(DISTINCT_LOG_K))).cast("double").alias("approx_keys"))
         for t in LANDED_TABLES]
     out = parts[0]
     for p in parts[1:]:

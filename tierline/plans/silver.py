@@ -55,17 +55,20 @@ def refresh_silver(lake: Lake, tables: tuple[str, ...] = SILVER_CORE_TABLES,
 
     The tables are independent jobs, submitted concurrently from driver threads.
     """
+    causes = {}
+
     def one(t: str) -> SilverOutcome:
         try:
             return rebuild_silver(lake, t)
-        except Exception:  # reported per table, raised below
+        except Exception as cause:  # reported per table, raised below
+            causes[t] = str(cause)[:500]
             return SilverOutcome(t, 0, 0, "FAILED")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(one, tables))
     failed = [o.table for o in outcomes if o.status != "OK"]
     if failed:
-        raise TableFailures(f"silver refresh failed for {failed}", [tuple(o.__dict__.values())
+        raise TableFailures(f"silver refresh failed for {failed}: {causes}", [tuple(o.__dict__.values())
                                                                    for o in outcomes])
     return outcomes
 

@@ -50,16 +50,24 @@ class Lake:
         return f"{self.root}/bronze/{table}"
 
     def bronze(self, table: str) -> DataFrame:
-        """Every landed row of ``table``: history plus appended batches, repeats kept."""
+        """Every landed row of ``table``: history plus appended batches, repeats kept.
+
+        Raises if the history lacks the table, or if nothing landed is found although silver
+        holds rows: an unreadable table must not pass for an empty one.
+        """
         spec = TABLES[table]
         schema = spec.bronze_schema()
         parts = []
-        if self.history and storage.exists(self.spark, f"{self.history}/bronze_{table}.parquet"):
+        if self.history:
+            if not storage.exists(self.spark, f"{self.history}/bronze_{table}.parquet"):
+                raise FileNotFoundError(f"no bronze_{table}.parquet in {self.history}")
             parts.append(read_table(self.spark, self.history, f"bronze_{table}", schema))
         landed = self.landed_dir(table)
         if any(n.startswith(f"{BATCH_ID}=") for n in storage.list_names(self.spark, landed)):
             parts.append(self.spark.read.schema(schema).parquet(landed).select(*schema.names))
         if not parts:
+            if self.has("silver", table) and not self.read("silver", table).isEmpty():
+                raise FileNotFoundError(f"no landed rows of {table!r} under {landed}, though silver has some")
             return empty(self.spark, schema)
         out = parts[0]
         for p in parts[1:]:
