@@ -124,10 +124,11 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], Da
     cursor stays, so that the rows come again. Each failure's cause is kept with its outcome.
 
     Tables are independent Spark jobs, so up to ``parallelism`` of them are submitted at
-    once from driver threads and share the executors. Once every table was tried, the
-    cursors of the tables whose batch was written are published in one state write (a
-    crash before it only repeats those rows on the next run). Raises ``ExtractFailed``
-    after that if any table failed.
+    once from driver threads and share the executors. Once every table was tried, the run
+    is logged as finished, which lets streams take its batches, and the cursors of the
+    tables whose batch was written are published in one state write (a crash before it
+    only repeats those rows on the next run). Raises ``ExtractFailed`` after that if any
+    table failed. A run that lands nothing is not logged.
     """
     def one(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> ExtractOutcome:
         table, source = item
@@ -139,6 +140,8 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], Da
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(one, sources.items()))
+    if any(o.rows for o in outcomes):
+        lake.finish_run(run_ts)
     advance_cursors(lake, {o.table_name: (o.watermark, run_ts) for o in outcomes
                            if o.status == "OK" and o.rows > 0})
     if raise_on_failure and any(o.status != "OK" for o in outcomes):

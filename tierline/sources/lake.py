@@ -3,6 +3,7 @@
 Layout under the root::
 
     bronze/<table>/batch_id=<table>_<yyyyMMdd_HHmmss>/part-*.parquet    append-only
+    runs/<microseconds>.json                                            finished extract runs
     <layer>/<table>/version-<n>/part-*.parquet + _PUBLISHED             snapshots
 
 A bronze table is the union of its landed history (Parquet written before this lake
@@ -16,19 +17,26 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.sources import storage
 from tierline.sources.tables import empty, read_table
-from tierline.specs import TABLES
+from tierline.specs import BATCH_COLUMN, TABLES
 
 PUBLISHED = "_PUBLISHED"
 BATCH_ID = "batch_id"
 
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _label(table: str, run_ts: datetime) -> str:
+    return f"{table}_{run_ts.strftime('%Y%m%d_%H%M%S')}"
+
+
 @dataclass(frozen=True)
 class BatchResult:
     table: str
@@ -83,7 +91,7 @@ class Lake:
         Parquet min/max statistics on ``updated_at`` tight for later cursor filters.
         """
         spec = TABLES[table]
-        label = f"{table}_{run_ts.strftime('%Y%m%d_%H%M%S')}"
+        label = _label(table, run_ts)
         obs = Observation(f"batch_{table}_{uuid.uuid4().hex[:8]}")
         (batch.select(*spec.bronze_schema().names)
          .sortWithinPartitions(spec.version, spec.key)
@@ -100,6 +108,32 @@ class Lake:
         return (self.spark.read.parquet(self.landed_dir(table))
                 .where(F.col(BATCH_ID) == label).select(*schema.names))
 
+    # ---- runs -------------------------------------------------------------------
+    @property
+    def runs_dir(self) -> str:
+        """The log of finished runs: a small file ``{"run": <microseconds>}`` for each."""
+        return f"{self.root}/runs"
+
+    def finish_run(self, run_ts: datetime) -> None:
+        """Log that every batch of the run has landed, so that streams may take it.
+
+        Runs finish in order of their times: streams apply each run after all earlier ones,
+        so a run that is not newer than the last finished one is refused.
+        """
+        run = (run_ts.astimezone(timezone.utc) - EPOCH) // timedelta(microseconds=1)
+        newest = max((int(n.split(".")[0]) for n in storage.list_names(self.spark, self.runs_dir)), default=None)
+        if newest is not None and run <= newest:
+            raise ValueError(f"run {run_ts} is not newer than the last finished run")
+        storage.touch(self.spark, f"{self.runs_dir}/{run:020d}.json", f'{{"run": {run}}}')
+
+    def landed_in(self, table: str, run: int) -> DataFrame | None:
+        """All rows that the run at ``run`` microseconds landed in ``table``; None without any."""
+        path = f"{self.landed_dir(table)}/{BATCH_ID}={_label(table, EPOCH + timedelta(microseconds=run))}"
+        if not storage.exists(self.spark, path):
+            return None
+        rows = self.spark.read.schema(TABLES[table].bronze_schema()).parquet(path)
+        return rows.where(F.col(BATCH_COLUMN) == F.timestamp_micros(F.lit(run)))
+
     # ---- snapshots ----------------------------------------------------------------
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; fails if it already exists."""
     fs, p = _fs(spark, path)
