@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from datetime import timezone
+from datetime import date, datetime, timedelta, timezone
 
 from compare import duck, duck_rows
 from tierline.plans import estimates, tree
 
+from pyspark.sql import functions as F
+
 UTC = timezone.utc
 _CURRENT = ("SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY {k} "
             "ORDER BY updated_at DESC, extracted_at DESC) = 1")
@@ -54,17 +56,33 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert got == want
 
 
-def test_demand_forecast_matches_direct_sums(spark, small):
+def test_constant_demand_is_forecast_despite_late_deliveries(spark):
+    """Made-up sales: 4 units a day for 40 days, delivered after 5 days, the last still on the way."""
+    start, last = datetime(2026, 1, 1, 12), 39
+    orders = [(d, "DELIVERED" if d + 5 <= last + 1 else "SHIPPED", start + timedelta(days=min(d + 5, last))) for d in range(last + 1)]
+    orders = spark.createDataFrame(orders, "order_id bigint, order_status string, updated_at timestamp").withColumn(
+        "created_at", F.expr("timestamp'2026-01-01 12:00:00' + make_dt_interval(cast(order_id as int))"))
+    items = spark.createDataFrame([(d, 7, n) for d in range(last + 1) for n in (1, 3)],
+                                  "order_id bigint, product_id bigint, quantity int")
+    stock = spark.createDataFrame([(7, 10)], "product_id bigint, reorder_level int")
+    got = estimates.demand_forecast(orders, items, stock, date(2026, 1, 1) + timedelta(days=last - 1)).collect()
+    assert len(got) == 1 and math.isclose(got[0].forecast_daily_units, 4) and got[0].mean_daily_units == 4
+    assert got[0].std_daily_units == 0 and got[0].suggested_reorder_level == 28
+
+
+def test_demand_forecast_matches_a_daily_series(spark, small):
+    """Totals, spread and forecast against smoothing each product's series day by day."""
     alpha, lead, z = 0.3, 7, 1.65
     con = duck(small)
+    last = con.execute("SELECT CAST(timezone('UTC', MAX(extracted_at)) AS DATE) - 1 FROM bronze_orders").fetchone()[0]
     daily = duck_rows(con, f"""
-        SELECT i.product_id, CAST(timezone('UTC', o.created_at) AS DATE) AS day, SUM(i.quantity)
+        SELECT i.product_id, CAST(timezone('UTC', o.updated_at) AS DATE) AS day, SUM(i.quantity)
         FROM ({_CURRENT.format(t='bronze_order_items', k='order_item_id')}) i
         JOIN ({_CURRENT.format(t='bronze_orders', k='order_id')}) o
           ON o.order_id = i.order_id AND o.order_status = 'DELIVERED'
         GROUP BY 1, 2""")
+    daily = [(p, d, u) for p, d, u in daily if d <= last]
     first = min(d for _, d, _ in daily)
-    last = max(d for _, d, _ in daily)
     n = (last - first).days + 1
     series = defaultdict(dict)
     for p, d, u in daily:
@@ -72,18 +90,38 @@ def test_demand_forecast_matches_direct_sums(spark, small):
     got = {r.product_id: r for r in estimates.stock_demand_forecast(spark, small).collect()}
     assert set(got) == set(series)
     for p, by_day in series.items():
-        values = [by_day.get(first.fromordinal(first.toordinal() + i), 0.0) for i in range(n)]
+        values = [by_day.get(first + timedelta(days=i), 0.0) for i in range(n)]
         mean = sum(values) / n
         std = math.sqrt(max(sum(v * v for v in values) / n - mean * mean, 0.0))
-        level = 0.0
+        level = weight = 0.0
         for v in values:
-            level = alpha * v + (1 - alpha) * level
+            level, weight = alpha * v + (1 - alpha) * level, alpha + (1 - alpha) * weight
         r = got[p]
         assert r.days_observed == n and r.total_units == sum(values)
         assert math.isclose(r.mean_daily_units, mean, rel_tol=1e-9)
         assert math.isclose(r.std_daily_units, std, rel_tol=1e-6, abs_tol=1e-9)
-        assert math.isclose(r.forecast_daily_units, level, rel_tol=1e-9, abs_tol=1e-12)
-        assert r.suggested_reorder_level == math.ceil(level * lead + z * std * math.sqrt(lead))
+        assert math.isclose(r.forecast_daily_units, level / weight, rel_tol=1e-9, abs_tol=1e-12)
+    # All products together sell about as much as on recent days.
+    recent = sum(u for _, d, u in daily if (last - d).days < 14) / 14
+    assert 0.5 * float(recent) < sum(r.forecast_daily_units for r in got.values()) < 2 * float(recent)
+
+
+def test_customer_scores_follow_quintiles(spark, small):
+    rows = estimates.customer_rfm_segments(spark, small).collect()
+    n = len(rows)
+    want = duck_rows(duck(small), f"""
+        SELECT o.customer_id, MAX(o.created_at), COUNT(*), COALESCE(SUM(i.spent), 0)
+        FROM ({_CURRENT.format(t='bronze_orders', k='order_id')}) o LEFT JOIN (SELECT order_id, SUM(total_price) AS spent
+          FROM ({_CURRENT.format(t='bronze_order_items', k='order_item_id')}) GROUP BY 1) i USING (order_id)
+        WHERE o.order_status = 'DELIVERED' GROUP BY 1""")
+    assert sorted((r.customer_id, r.orders, float(r.revenue)) for r in rows) == sorted((c, k, float(v)) for c, _, k, v in want)
+    for value, score in (("last_order_at", "recency"), ("orders", "frequency"), ("revenue", "monetary")):
+        ranked = sorted((r[value], r[score]) for r in rows)
+        assert [s for _, s in ranked] == sorted(s for _, s in ranked), "a greater value never scores lower"
+        assert len(set(ranked)) == len({v for v, _ in ranked}), "equal values score alike"
+        for k in range(1, 5):
+            assert sum(s > k for _, s in ranked) / n <= 1 - 0.2 * k + 0.01
+    assert all(r.segment == f"{r.recency}{r.frequency}{r.monetary}" for r in rows)
 
 
 def test_carrier_delay_quantiles_within_rank_error(spark, odd):

@@ -29,6 +29,7 @@ JOBS = [
     (checks.conform_schema_report, checks.CONFORM_SCHEMA_REPORT_SQL),
     (checks.constraint_violation_rows, checks.CONSTRAINT_VIOLATION_ROWS_SQL),
     (checks.quarantine_orders, checks.QUARANTINE_ORDERS_SQL),
+    (analytics.overdue_shipments, analytics.OVERDUE_SHIPMENTS_SQL),
     (analytics.order_totals_check, analytics.ORDER_TOTALS_CHECK_SQL),
     (analytics.line_total_check, analytics.LINE_TOTAL_CHECK_SQL),
     (analytics.order_tax_check, analytics.ORDER_TAX_CHECK_SQL),

@@ -3,6 +3,7 @@ no job evaluates Python row by row."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -41,3 +42,17 @@ def test_gold_reads_only_needed_columns(spark, small):
 def test_no_python_evaluation(spark, small, job):
     plan = _plan(job(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_keys_are_not_shuffled_row_by_row(spark, small):
+    """With broadcast by size off: no shuffle on the batch time, customers summed before they move."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (history.late_arrivals, history.boundary_repeats):
+            assert not re.search(r"hashpartitioning\(extracted_at#\d+,", _plan(job(spark, small)))
+        plan = _plan(analytics.revenue_by_country(spark, small))
+        moved = re.findall(r"hashpartitioning\(customer_id#\d+, .*\n[^\w]*(\w+)", plan)
+        assert moved and all(node in ("HashAggregate", "WindowGroupLimit", "SortAggregate") for node in moved), moved
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tierline.functions.expressions import batch_label, seconds_between
 from tierline.operators.latest import latest_per_key
 from tierline.operators.sequence import neighbours
+from tierline.session import checkpoint_dir
 from tierline.specs import BATCH_COLUMN, VERSION_COLUMN, TableSpec
 
 
@@ -109,6 +110,22 @@ def batches(bronze: DataFrame) -> DataFrame:
             "cursor_before"))
 
 
+#: Runs up to which the table of batches is broadcast: under 10 MB.
+MOST_RUNS = 100_000
+
+
+def _with_batches(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``batches(bronze)``, without moving the rows.
+
+    The first load puts a large share of all rows into one batch, so a shuffle on
+    ``extracted_at`` would pile them into one task. The batches are written first and
+    counted; only beyond MOST_RUNS is the join left to Spark.
+    """
+    checkpoint_dir(bronze.sparkSession)
+    runs = batches(bronze).checkpoint(eager=True)
+    return rows.join(F.broadcast(runs) if runs.count() <= MOST_RUNS else runs, BATCH_COLUMN)
+
+
 def batch_summary(bronze: DataFrame, spec: TableSpec, table: str) -> DataFrame:
     """Label, size, distinct keys and version range of every landed batch."""
     return bronze.groupBy(BATCH_COLUMN).agg(
@@ -133,20 +150,19 @@ def _value_columns(bronze: DataFrame) -> list[str]:
 
 
 def boundary_repeats(bronze: DataFrame, spec: TableSpec, table: str) -> DataFrame:
-    """Rows landed again unchanged by the very next batch (inclusive cursor bound)."""
-    cols = _value_columns(bronze)
-    prev_of = batches(bronze).select(BATCH_COLUMN, "previous_extracted_at").where(
-        F.col("previous_extracted_at").isNotNull())
-    later = bronze.join(prev_of, BATCH_COLUMN, "inner")
-    earlier = bronze.select(*[F.col(c).alias(f"_p_{c}") for c in cols],
-                            F.col(BATCH_COLUMN).alias("_p_batch"))
-    cond = [later["previous_extracted_at"] == earlier["_p_batch"],
-            later[spec.key] == earlier[f"_p_{spec.key}"]]
-    cond += [later[c].eqNullSafe(earlier[f"_p_{c}"]) for c in cols if c != spec.key]
-    hit = later.join(earlier, cond, "left_semi")
-    return hit.select(F.lit(table).alias("table_name"), F.col(spec.key).alias("key_value"),
-                      VERSION_COLUMN, BATCH_COLUMN, "previous_extracted_at").dropDuplicates(
-        ["key_value", BATCH_COLUMN])
+    """Rows landed again unchanged by the very next batch (inclusive cursor bound).
+
+    Only keys, times and two 64-bit hashes of each row's values travel. The hashes also cover
+    which values are null, and are compared between rows of one key in neighbouring batches.
+    """
+    values = [*(F.col(c) for c in _value_columns(bronze)), *(F.col(c).isNull() for c in _value_columns(bronze))]
+    rows = bronze.select(F.col(spec.key).alias("key_value"), VERSION_COLUMN, BATCH_COLUMN,
+                         F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b"))
+    later = _with_batches(rows, bronze).where(F.col("previous_extracted_at").isNotNull())
+    earlier = rows.select("key_value", F.col(BATCH_COLUMN).alias("previous_extracted_at"), "_a", "_b")
+    hit = later.join(earlier, ["key_value", "previous_extracted_at", "_a", "_b"], "left_semi")
+    return hit.select(F.lit(table).alias("table_name"), "key_value", VERSION_COLUMN, BATCH_COLUMN,
+                      "previous_extracted_at").dropDuplicates(["key_value", BATCH_COLUMN])
 
 
 def version_ties(bronze: DataFrame, spec: TableSpec, table: str) -> DataFrame:
@@ -162,8 +178,7 @@ def version_ties(bronze: DataFrame, spec: TableSpec, table: str) -> DataFrame:
 
 def late_rows(bronze: DataFrame, spec: TableSpec, table: str) -> DataFrame:
     """Rows whose version lies behind the cursor of their batch: missed by a zero lookback."""
-    cursors = batches(bronze).select(BATCH_COLUMN, "cursor_before")
-    rows = bronze.select(spec.key, VERSION_COLUMN, BATCH_COLUMN).join(cursors, BATCH_COLUMN)
+    rows = _with_batches(bronze.select(spec.key, VERSION_COLUMN, BATCH_COLUMN), bronze)
     late = rows.where(F.col(VERSION_COLUMN) < F.col("cursor_before")).dropDuplicates(
         [spec.key, BATCH_COLUMN])
     return late.select(F.lit(table).alias("table_name"), F.col(spec.key).alias("key_value"),

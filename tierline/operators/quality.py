@@ -260,7 +260,11 @@ def unique_violation_rows(df: DataFrame, spec: TableSpec, table: str,
 
 def reference_violation_rows(child: DataFrame, child_spec: TableSpec, ref: Reference,
                              parent: DataFrame, parent_key: str) -> DataFrame:
-    hit = orphans(child.select(child_spec.key, ref.column), ref.column, parent, parent_key)
+    """Rows that name a missing parent. The missing values are found first, one row each, so
+    that a parent shared by many rows is looked up once."""
+    rows = child.select(child_spec.key, ref.column)
+    missing = orphans(rows.select(ref.column).distinct(), ref.column, parent, parent_key)
+    hit = rows.join(missing.select(ref.column), ref.column, "left_semi")
     return _tag(hit, ref.child, child_spec.key, f"reference:{ref.column}")
 
 

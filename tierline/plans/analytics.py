@@ -202,12 +202,16 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered revenue by the buying customer's current country."""
-    d = _delivered_orders_with_items(spark, folder)
+    """Delivered revenue by the buying customer's current country.
+
+    Orders are summed per customer first, so the shared guest account joins as one row.
+    """
+    per_customer = _delivered_orders_with_items(spark, folder).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"))
     countries = current(spark, folder, "customers").select("customer_id", "country")
-    return d.join(countries, "customer_id", "left").groupBy("country").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("delivered_orders"),
+    return per_customer.join(countries, "customer_id", "left").groupBy("country").agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("_orders").alias("delivered_orders"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY20).alias("revenue"))
 
@@ -499,3 +503,28 @@ SELECT product_id, COUNT(*)::BIGINT AS reviews, COUNT(*) FILTER (WHERE v)::BIGIN
        AVG(rating) FILTER (WHERE NOT v)::DOUBLE AS unverified_avg_rating
 FROM r GROUP BY product_id
 """
+
+
+def overdue_shipments(spark: SparkSession, folder: str, grace_hours: int = 24) -> DataFrame:
+    """Shipments not delivered by their estimate plus ``grace_hours``, as of the newest landing.
+
+    Failed shipments are left out: they need a new parcel, not a reminder to the carrier.
+    """
+    landed = tables.bronze(spark, folder, "shipping").agg(F.max(F.unix_micros("extracted_at"))).first()[0]
+    as_of = F.timestamp_micros(F.lit(landed).cast("bigint"))
+    waiting = current(spark, folder, "shipping").where(F.col("shipping_status").isin(
+        "PREPARING", "IN_TRANSIT", "OUT_FOR_DELIVERY"))
+    due = waiting.withColumn("deadline", X.shift_timestamp(F.col("estimated_delivery"), hours=grace_hours))
+    return due.where(F.col("deadline") < as_of).select(
+        "shipping_id", "order_id", X.normalise_name(F.col("carrier")).alias("carrier_key"), "deadline",
+        X.hours_between(F.col("deadline"), as_of).alias("hours_overdue"))
+
+
+OVERDUE_SHIPMENTS_SQL = f"""
+SELECT shipping_id, order_id, lower(regexp_replace(trim(carrier), '\\s+', ' ', 'g')) AS carrier_key,
+       estimated_delivery + INTERVAL 24 HOUR AS deadline,
+       (epoch_us(a.as_of) - epoch_us(estimated_delivery + INTERVAL 24 HOUR)) / 3600000000.0 AS hours_overdue
+FROM {current_sql('shipping')} s, (SELECT MAX(extracted_at) AS as_of FROM bronze_shipping) a
+WHERE shipping_status IN ('PREPARING', 'IN_TRANSIT', 'OUT_FOR_DELIVERY')
+  AND estimated_delivery + INTERVAL 24 HOUR < a.as_of
+"""

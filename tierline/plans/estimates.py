@@ -9,12 +9,13 @@ is already a bounded map per task, and an exact count meets any error bound.
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import expressions as X
-from tierline.operators.metrics import delivered_items
+from tierline.operators.metrics import DELIVERED, delivered_items, filter_status
 from tierline.plans.common import current
 from tierline.session import checkpoint_dir
 from tierline.sources import tables
@@ -77,26 +78,33 @@ def stock_demand_forecast(spark: SparkSession, folder: str, alpha: float = 0.3,
                           lead_time_days: int = 7, service_z: float = 1.65) -> DataFrame:
     """Daily demand per product from delivered sales, and a reorder level to cover it.
 
-    Demand is delivered units per UTC day of order creation, over every day from the
-    first to the last sales day (days without sales count as zero). The forecast is an
-    exponentially weighted mean, ``alpha * sum((1 - alpha) ** (T - d) * units_d)``, which
-    is a plain sum over the sales days, so no per-day series is materialised. The
-    suggested reorder level covers forecast demand over the lead time plus a safety
-    stock of ``service_z`` standard deviations of daily demand.
+    See ``demand_forecast``. The last day that counts is the one before the newest landing,
+    whose own day had only begun.
     """
-    orders = current(spark, folder, "orders")
-    items = delivered_items(orders, current(spark, folder, "order_items"))
-    day_of = orders.select("order_id", X.utc_date(F.col("created_at")).alias("day"))
-    checkpoint_dir(spark)
-    daily = items.join(day_of, "order_id").groupBy("product_id", "day").agg(
-        F.sum("quantity").cast("double").alias("units")).checkpoint(eager=True)
-    span = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
-    if span["a"] is None:
-        first_day = last_day = None
-        n_days = 1
-    else:
-        first_day, last_day = span["a"], span["b"]
-        n_days = (last_day - first_day).days + 1
+    landed = tables.bronze(spark, folder, "orders").agg(
+        F.date_sub(X.utc_date(F.max("extracted_at")), 1)).first()[0]
+    return demand_forecast(*(current(spark, folder, t) for t in ("orders", "order_items", "inventory")), landed,
+                           alpha, lead_time_days, service_z)
+
+
+def demand_forecast(orders: DataFrame, items: DataFrame, inventory: DataFrame, last_day: date | None,
+                    alpha: float = 0.3, lead_time_days: int = 7, service_z: float = 1.65) -> DataFrame:
+    """Forecast units per product and day from deliveries up to ``last_day``.
+
+    Units count on the UTC day on which their order became delivered. By day of creation, the
+    latest days would look empty, since most of their orders are still on the way. Every day
+    from the first delivery to ``last_day`` counts, days without sales as zero. The forecast
+    is an exponentially weighted mean, ``sum((1 - alpha) ** age * units)`` over the sum of all
+    weights, which needs no per-day series. The suggested reorder level covers forecast
+    demand over the lead time plus a safety stock of ``service_z`` standard deviations.
+    """
+    day = X.utc_date(F.col("updated_at")).alias("day")
+    delivered = filter_status(orders, DELIVERED).select("order_id", day).where(F.col("day") <= F.lit(last_day))
+    checkpoint_dir(orders.sparkSession)
+    daily = items.select("order_id", "product_id", "quantity").join(delivered, "order_id").groupBy(
+        "product_id", "day").agg(F.sum("quantity").cast("double").alias("units")).checkpoint(eager=True)
+    first_day = daily.agg(F.min("day")).first()[0]
+    n_days = (last_day - first_day).days + 1 if first_day else 1
     age = F.datediff(F.lit(last_day), F.col("day"))
     per = daily.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sales_days"), F.sum("units").alias("total"),
@@ -104,11 +112,10 @@ def stock_demand_forecast(spark: SparkSession, folder: str, alpha: float = 0.3,
         F.sum(F.col("units") * F.pow(F.lit(1 - alpha), age)).alias("weighted"))
     mean = F.col("total") / F.lit(n_days)
     std = F.sqrt(F.greatest(F.col("sq") / F.lit(n_days) - mean * mean, F.lit(0.0)))
-    forecast = F.lit(alpha) * F.col("weighted")
-    inv = current(spark, folder, "inventory").select("product_id", "reorder_level")
+    forecast = F.col("weighted") * F.lit(alpha / (1 - (1 - alpha) ** n_days))
     suggested = F.ceil(forecast * F.lit(lead_time_days)
                        + F.lit(service_z) * std * F.lit(math.sqrt(lead_time_days)))
-    return per.join(inv, "product_id", "left").select(
+    return per.join(inventory.select("product_id", "reorder_level"), "product_id", "left").select(
         "product_id", F.lit(n_days).cast("int").alias("days_observed"),
         F.col("sales_days").cast("int"), F.col("total").cast("bigint").alias("total_units"),
         mean.alias("mean_daily_units"), std.alias("std_daily_units"),
@@ -117,6 +124,25 @@ def stock_demand_forecast(spark: SparkSession, folder: str, alpha: float = 0.3,
         suggested.cast("int").alias("suggested_reorder_level"))
 
 
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 per customer with delivered orders.
+
+    A score is one plus the number of approximate quintile breakpoints below the customer's
+    value, so equal values score alike. ``segment`` joins the three scores, such as ``543``.
+    """
+    orders = filter_status(current(spark, folder, "orders"), DELIVERED).select("order_id", "customer_id", "created_at")
+    spent = current(spark, folder, "order_items").groupBy("order_id").agg(F.sum("total_price").alias("_spent"))
+    checkpoint_dir(spark)
+    found = orders.join(spent, "order_id", "left").groupBy("customer_id").agg(
+        F.max("created_at").alias("last_order_at"), F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_spent"), F.lit(0)).cast("decimal(20,2)").alias("revenue")).checkpoint(eager=True)
+    measures = {"recency": F.unix_micros("last_order_at"), "frequency": F.col("orders"), "monetary": F.col("revenue")}
+    marks = found.agg(*(F.percentile_approx(v, [0.2, 0.4, 0.6, 0.8], QUANTILE_ACCURACY).alias(n)
+                        for n, v in measures.items())).first()
+    scores = {n: sum((F.when(v > F.lit(m), 1).otherwise(0) for m in marks[n] or []), F.lit(1)) for n, v in measures.items()}
+    return found.select("*", *(s.alias(n) for n, s in scores.items())).withColumn("segment", F.concat(*scores))
+
+
 def carrier_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of delivery delay in hours per carrier.
 
