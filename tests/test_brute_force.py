@@ -143,3 +143,10 @@ def test_carrier_delay_quantiles_within_rank_error(spark, odd):
         for q, v in ((0.5, r.p50_delay_hours), (0.95, r.p95_delay_hours)):
             assert sum(x < v for x in values) / n <= q + 0.01
             assert sum(x <= v for x in values) / n >= q - 0.01
+
+
+def test_distinct_estimates_stay_within_two_percent_in_every_group(spark):
+    """200 groups of 50,000 ids each."""
+    ids = spark.range(200 * 50_000).withColumn("g", F.col("id") % 200)
+    off = ids.groupBy("g").agg(F.abs(estimates.approx_distinct("id") / 50_000 - 1).alias("off"))
+    assert off.agg(F.max("off")).first()[0] < 0.02

@@ -50,9 +50,9 @@ def test_hot_keys_are_not_shuffled_row_by_row(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for job in (history.late_arrivals, history.boundary_repeats):
-            assert not re.search(r"hashpartitioning\(extracted_at#\d+,", _plan(job(spark, small)))
+            assert not re.search(r"hashpartitioning\(extracted_at#\d+L?,", _plan(job(spark, small)))
         plan = _plan(analytics.revenue_by_country(spark, small))
-        moved = re.findall(r"hashpartitioning\(customer_id#\d+, .*\n[^\w]*(\w+)", plan)
+        moved = re.findall(r"hashpartitioning\(customer_id#\d+L?, .*\n[^\w]*(\w+)", plan)
         assert moved and all(node in ("HashAggregate", "WindowGroupLimit", "SortAggregate") for node in moved), moved
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

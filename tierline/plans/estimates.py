@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import expressions as X
@@ -25,13 +25,17 @@ DISTINCT_LOG_K = 16  # sketches of 2^16 registers: about 0.4% standard error
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is about 1 / accuracy
 
 
+def approx_distinct(column: str) -> Column:
+    """Estimated number of distinct values, from one mergeable sketch per group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(DISTINCT_LOG_K))).cast("double")
+
+
 def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and estimated distinct ordering customers per UTC day."""
     orders = current(spark, folder, "orders")
     return orders.groupBy(X.utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(DISTINCT_LOG_K))).cast("double").alias(
-            "approx_customers"))
+        approx_distinct("customer_id").alias("approx_customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +70,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count and estimated distinct keys of every landed table."""
     parts = [tables.bronze(spark, folder, t).agg(
         F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(TABLES[t].key, F.lit(DISTINCT_LOG_K))).cast("double").alias("approx_keys"))
+        approx_distinct(TABLES[t].key).alias("approx_keys"))
         for t in LANDED_TABLES]
     out = parts[0]
     for p in parts[1:]:
