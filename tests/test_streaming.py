@@ -82,3 +82,13 @@ def test_runs_finish_in_order(spark, work):
     lake.finish_run(START)
     with pytest.raises(ValueError):
         lake.finish_run(START)
+
+
+def test_keyed_snapshot_survives_folding_its_changes(spark, work):
+    lake = Lake(spark, work)
+    for day, status in enumerate(["PENDING", "SHIPPED", "DELIVERED"]):
+        _land(lake, "orders", day, [_order(1, 0, day, status), _order(10 + day, 0, day)])
+        lake.finish_run(START + timedelta(days=day))
+    jobs.keyed_snapshot_stream(lake, "orders", "order_id", f"{work}/orders", compact_every=2).awaitTermination()
+    got = {r.order_id: r.order_status for r in jobs.read_keyed_snapshot(lake, "orders", "order_id").collect()}
+    assert lake.has("silver", "orders") and got == dict.fromkeys((1, 10, 11, 12), "DELIVERED")
