@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from tierline.plans import analytics, changes, checks, gold, history, silver, tree
+from tierline.plans import analytics, changes, checks, feed, gold, history, sales, silver, tree, upkeep
 
 JOBS = [
     (gold.product_performance, gold.PRODUCT_PERFORMANCE_SQL),
@@ -75,6 +75,11 @@ JOBS = [
     (analytics.product_margin, analytics.PRODUCT_MARGIN_SQL),
     (analytics.verified_reviews, analytics.VERIFIED_REVIEWS_SQL),
     (history.source_freshness, history.SOURCE_FRESHNESS_SQL),
+    (sales.sales_fact_table, sales.SALES_FACT_TABLE_SQL),
+    (sales.refund_rate_by_product, sales.REFUND_RATE_BY_PRODUCT_SQL),
+    (upkeep.compact_bronze, upkeep.COMPACT_BRONZE_SQL),
+    (upkeep.erase_deleted_customers, upkeep.ERASE_DELETED_CUSTOMERS_SQL),
+    (feed.load_order_feed, feed.LOAD_ORDER_FEED_SQL),
     (history.inventory_stockout_days, history.INVENTORY_STOCKOUT_DAYS_SQL),
 ]
 

@@ -136,7 +136,7 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], Da
             return extract_table(lake, table, source() if callable(source) else source, run_ts, lookback, advance=False)
         except Exception as cause:  # reported per table; raised once all tables were tried
             old = lookup_cursor(lake.cursors(), table)
-            return ExtractOutcome(table, 0, old or EPOCH, "FAILED", error=str(cause)[:500])
+            return ExtractOutcome(table, 0, old or EPOCH, "FAILED", error=(str(cause) or repr(cause))[:500])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(one, sources.items()))
@@ -152,3 +152,10 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], Da
 def outcome_frame(lake: Lake, outcomes: list[ExtractOutcome]) -> DataFrame:
     return lake.spark.createDataFrame(
         [(o.table_name, o.rows, o.watermark, o.status) for o in outcomes], OUTCOME_SCHEMA)
+
+
+def attempt_frame(lake: Lake, attempt: int, outcomes: list[ExtractOutcome]) -> DataFrame:
+    """The log of one attempt: its number and each table's outcome with the cause of a failure."""
+    schema = T.StructType([T.StructField("attempt", T.IntegerType()), *OUTCOME_SCHEMA, T.StructField("cause", T.StringType())])
+    return lake.spark.createDataFrame(
+        [(attempt, o.table_name, o.rows, o.watermark, o.status, o.error) for o in outcomes], schema)

@@ -7,13 +7,15 @@ product) are reduced by map-side partial aggregation before any shuffle or join.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import expressions as X
 from tierline.operators import metrics
 from tierline.operators.metrics import DELIVERED, delivered_items, filter_status
-from tierline.plans.common import current, current_sql
+from tierline.plans.common import NEXT_RUN, current, current_sql
 from tierline.plans.gold import PRODUCT_PERFORMANCE_SQL, product_performance_frame
 from tierline.session import checkpoint_dir
 from tierline.sources import tables
@@ -505,26 +507,23 @@ FROM r GROUP BY product_id
 """
 
 
-def overdue_shipments(spark: SparkSession, folder: str, grace_hours: int = 24) -> DataFrame:
-    """Shipments not delivered by their estimate plus ``grace_hours``, as of the newest landing.
+def overdue_shipments(spark: SparkSession, folder: str, as_of: datetime = NEXT_RUN, promised_days: int = 7) -> DataFrame:
+    """Parcels shipped but neither delivered nor failed ``promised_days`` later, as of ``as_of``.
 
-    Failed shipments are left out: they need a new parcel, not a reminder to the carrier.
+    Seven days is the longest delivery promise, so these are for the carrier to trace whatever
+    their own estimate says.
     """
-    landed = tables.bronze(spark, folder, "shipping").agg(F.max(F.unix_micros("extracted_at"))).first()[0]
-    as_of = F.timestamp_micros(F.lit(landed).cast("bigint"))
-    waiting = current(spark, folder, "shipping").where(F.col("shipping_status").isin(
-        "PREPARING", "IN_TRANSIT", "OUT_FOR_DELIVERY"))
-    due = waiting.withColumn("deadline", X.shift_timestamp(F.col("estimated_delivery"), hours=grace_hours))
-    return due.where(F.col("deadline") < as_of).select(
-        "shipping_id", "order_id", X.normalise_name(F.col("carrier")).alias("carrier_key"), "deadline",
-        X.hours_between(F.col("deadline"), as_of).alias("hours_overdue"))
+    now = F.lit(as_of.astimezone(timezone.utc))
+    due = current(spark, folder, "shipping").where(~F.col("shipping_status").isin("DELIVERED", "FAILED")).withColumn(
+        "due_at", X.shift_timestamp(F.col("shipped_at"), hours=24 * promised_days))
+    return due.where(F.col("due_at") < now).select(
+        "shipping_id", "order_id", "carrier", "tracking_number", "shipped_at", "due_at",
+        F.floor(X.seconds_between(F.col("due_at"), now) / 3600).alias("overdue_hours"))
 
 
 OVERDUE_SHIPMENTS_SQL = f"""
-SELECT shipping_id, order_id, lower(regexp_replace(trim(carrier), '\\s+', ' ', 'g')) AS carrier_key,
-       estimated_delivery + INTERVAL 24 HOUR AS deadline,
-       (epoch_us(a.as_of) - epoch_us(estimated_delivery + INTERVAL 24 HOUR)) / 3600000000.0 AS hours_overdue
-FROM {current_sql('shipping')} s, (SELECT MAX(extracted_at) AS as_of FROM bronze_shipping) a
-WHERE shipping_status IN ('PREPARING', 'IN_TRANSIT', 'OUT_FOR_DELIVERY')
-  AND estimated_delivery + INTERVAL 24 HOUR < a.as_of
+SELECT shipping_id, order_id, carrier, tracking_number, shipped_at, shipped_at + INTERVAL 168 HOUR AS due_at,
+       (epoch_us(TIMESTAMPTZ '2026-05-02 02:00:00+00') - epoch_us(shipped_at + INTERVAL 168 HOUR)) // 3600000000 AS overdue_hours
+FROM {current_sql('shipping')} s
+WHERE shipping_status NOT IN ('DELIVERED', 'FAILED') AND shipped_at + INTERVAL 168 HOUR < TIMESTAMPTZ '2026-05-02 02:00:00+00'
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.latest import current_rows
@@ -10,6 +12,9 @@ from tierline.sources import tables
 from tierline.sources.lake import Lake
 from tierline.specs import TABLES
 
+#: The first run after the landed history: when jobs land rows or look at what is due.
+NEXT_RUN = datetime(2026, 5, 2, 2, 0, tzinfo=timezone.utc)
+
 
 def current(spark: SparkSession, folder: str, table: str, keep_batch: bool = False) -> DataFrame:
     """The latest landed version of every key of ``bronze_<table>`` in ``folder``."""

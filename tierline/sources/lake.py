@@ -5,12 +5,14 @@ Layout under the root::
     bronze/<table>/batch_id=<table>_<yyyyMMdd_HHmmss>/part-*.parquet    append-only
     runs/<microseconds>.json                                            finished extract runs
     <layer>/<table>/version-<n>/part-*.parquet + _PUBLISHED             snapshots
+    published/<id>                                                      snapshots published together
 
 A bronze table is the union of its landed history (Parquet written before this lake
 existed, if any) and the batches appended here. Snapshots are never overwritten in
 place: a new version is written next to the old one and becomes visible when its
-``_PUBLISHED`` marker appears, so a job may read a table and publish its replacement,
-and several tables can be written first and published together.
+``_PUBLISHED`` marker appears, so a job may read a table and publish its replacement.
+Versions of several tables name one file under ``published`` instead and become visible
+together, at the moment that file appears.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from tierline.sources.tables import empty, read_table
 from tierline.specs import BATCH_COLUMN, TABLES
 
 PUBLISHED = "_PUBLISHED"
+PREPARED = "_PREPARED"
 BATCH_ID = "batch_id"
 
 
@@ -151,24 +154,39 @@ class Lake:
         return path
 
     def publish(self, *paths: str, note: str = "") -> None:
-        """Make written versions visible, in the order given; ``note`` is kept with each."""
-        for p in paths:
-            storage.touch(self.spark, f"{p}/{PUBLISHED}", note)
+        """Make written versions visible, all at the same moment; ``note`` is kept with each."""
+        if len(paths) == 1:
+            storage.touch(self.spark, f"{paths[0]}/{PUBLISHED}", note)
+        elif paths:
+            name = uuid.uuid4().hex
+            for p in paths:
+                storage.touch(self.spark, f"{p}/{PREPARED}", f"{name}\n{note}")
+            storage.touch(self.spark, f"{self.root}/published/{name}")
+
+    def _is_published(self, path: str) -> bool:
+        if storage.exists(self.spark, f"{path}/{PUBLISHED}"):
+            return True
+        if not storage.exists(self.spark, f"{path}/{PREPARED}"):
+            return False
+        name = storage.read_text(self.spark, f"{path}/{PREPARED}").partition("\n")[0]
+        return storage.exists(self.spark, f"{self.root}/published/{name}")
 
     def published_note(self, layer: str, table: str) -> str | None:
         """The note of the newest published version, or None when nothing is published."""
         path = self.published_path(layer, table)
-        return storage.read_text(self.spark, f"{path}/{PUBLISHED}") if path else None
+        return self.note_of(path) if path else None
 
     def note_of(self, path: str) -> str:
         """The note kept with one published version."""
-        return storage.read_text(self.spark, f"{path}/{PUBLISHED}")
+        if storage.exists(self.spark, f"{path}/{PUBLISHED}"):
+            return storage.read_text(self.spark, f"{path}/{PUBLISHED}")
+        return storage.read_text(self.spark, f"{path}/{PREPARED}").partition("\n")[2]
 
     def published_paths(self, layer: str, table: str) -> list[str]:
         """Every published version, oldest first (for append-only tables)."""
         base = self._table_dir(layer, table)
         return [f"{base}/{v}" for v in self._versions(layer, table)
-                if storage.exists(self.spark, f"{base}/{v}/{PUBLISHED}")]
+                if self._is_published(f"{base}/{v}")]
 
     def write_snapshot(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Write and publish a snapshot in full, then read it back."""
@@ -179,7 +197,7 @@ class Lake:
     def published_path(self, layer: str, table: str) -> str | None:
         for v in reversed(self._versions(layer, table)):
             p = f"{self._table_dir(layer, table)}/{v}"
-            if storage.exists(self.spark, f"{p}/{PUBLISHED}"):
+            if self._is_published(p):
                 return p
         return None
 
