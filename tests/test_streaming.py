@@ -49,12 +49,12 @@ def test_batches_in_several_files_count_whole(spark, work):
         lake.finish_run(START + timedelta(days=day))
         jobs.hourly_orders_stream(lake, f"{work}/hourly").awaitTermination()
         jobs.late_alert_stream(lake, f"{work}/alerts").awaitTermination()
-        windows.append(lake.read("gold", "hourly_orders").agg(F.sum("orders")).first()[0])
+        windows.append(jobs.read_hourly_orders(lake).agg(F.sum("orders")).first()[0])
         alerts.append(sorted(r.order_id for r in jobs.read_alerts(lake).collect()))
     assert _files(spark, lake, "orders") > 3
     assert windows == [2, 4, 4, 6]
     assert alerts == [[], [], [], [7]]
-    seen = spark.read.parquet(lake.published_note("gold", "hourly_orders").split(",")[2])
+    seen = lake.read("gold", "hourly_orders").where("NOT closed")
     assert sorted(r.order_id for r in seen.collect()) == [4, 6, 7], "orders behind the watermark are forgotten"
     closed = [r.window_start for r in jobs.read_closed_windows(lake).collect()]
     assert len(closed) == len(set(closed)) == 3
