@@ -92,10 +92,11 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *
               text: str = "text", least: float = 1.0) -> Mixture:
     """Fit rates of at least ``least`` so that domains hold ``targets`` of all expected tokens.
 
-    Tokens are words between white space. The total is set so that the domain which exceeds
-    its target the most keeps its tokens, and the others are repeated until they match. A
-    target for a domain that no labelled document has is left out; without any domain, all
-    rates are one.
+    Tokens are words between white space. The total is the least that can be met with one
+    rate for all documents whose likeliest domain is the same, so that the domain which
+    exceeds its target the most about keeps its tokens, and the others are repeated until they
+    match. A target for a domain that no labelled document has is left out; without any
+    domain, all rates are one. Raises ValueError if the targets are not met to within CLOSE.
     """
     known = {r[0] for r in labelled.select(domain).where(F.col(domain).isin(list(targets))).distinct().collect()}
     domains = sorted(known)
@@ -127,20 +128,31 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *
         return np.array([s for _, s in sorted(sums)])
 
     n = len(domains)
-    both = totals(lambda p, r, t: np.concatenate([t @ p, ((p * t[:, None]).T @ p).ravel()]))
-    if not both[:n].sum():
+    # Row by row, what the documents hold whose likeliest domain is the row's.
+    likeliest = totals(lambda p, r, t: (np.eye(n)[p.argmax(1)] * t[:, None]).T @ p)
+    if not likeliest.sum():
         return model
-    held, gram = both[:n], both[n:].reshape(n, n)
+    likeliest = likeliest.reshape(n, n)
     share = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
-    wanted = share * max(1.0, least) * (held / np.maximum(share, 1e-12)).max()
-    # Errors count relative to a domain's tokens, which makes all domains converge alike.
-    pace = 1 / np.linalg.norm(gram / np.sqrt(np.outer(held, held)), 2)
-    for _ in range(STEPS):
-        error = totals(lambda p, r, t: (t * r) @ p) - wanted
-        if np.abs(error / wanted).max() < CLOSE:
-            break
-        model.steps.append(pace * error / held)
-    return model
+    parts = np.linalg.lstsq(likeliest.T, share, rcond=None)[0]
+    if parts.min() <= 0 or not np.allclose(parts @ likeliest, share):
+        raise ValueError(f"the texts do not tell {', '.join(domains)} apart well enough to meet their targets")
+    wanted = share * max(1.0, least) / parts.min()
+
+    def response(p: np.ndarray, r: np.ndarray, t: np.ndarray) -> np.ndarray:
+        """The domains' tokens, and how they change with a step while rates at the least stay there."""
+        free = t * (r > least) if model.steps else t
+        return np.concatenate([(t * r) @ p, ((p * free[:, None]).T @ p).ravel()])
+
+    for _ in range(STEPS + 1):
+        found = totals(response)
+        error = found[:n] - wanted
+        missed = np.abs(error / wanted).max()
+        if missed < CLOSE:
+            return model
+        # Scaled by the response, a step meets the targets but for rates that it takes to the least.
+        model.steps.append(np.linalg.lstsq(found[n:].reshape(n, n), error, rcond=None)[0])
+    raise ValueError(f"a domain still misses its target by {missed:.2%} after {STEPS} steps")
 
 
 def with_rates(docs: DataFrame, model: Mixture, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
