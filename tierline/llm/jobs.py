@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import boilerplate, metric_tree, mixing, packing, quality, repeats, rules, simhash, token_store, warc
+from tierline.llm import boilerplate, byte_bpe, metric_tree, mixing, packing, quality, repeats, rules, simhash, token_store, warc
 from tierline.llm.common import SPACES
 
 
@@ -52,6 +52,15 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_shards(token_store.write_shards(_table(spark, folder, "documents"), vocabulary()))
 
 
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with ranked byte merges, decode it again, and digest both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode(encoded.drop("text"), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and say which rules, if any, rule it out."""
     return rules.apply_rules(_table(spark, folder, "documents"))

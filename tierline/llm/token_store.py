@@ -28,32 +28,42 @@ MAGIC = b"RPS1"
 HEADER = struct.Struct("<4s5q")  # magic, documents, rules, symbols, end mark, end id
 #: A shard is closed at this many ids.
 SHARD_IDS = 4_000_000
-#: Times that pairs are replaced, pairs considered each time, and how often one must occur.
-PASSES, PAIRS, LEAST = 10, 8_000, 12
+#: Pairs replaced together at most, and how often a pair must occur to be worth a rule.
+PAIRS, LEAST = 8_000, 12
+
+
+def _counted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are worth a rule, in order, and how often each occurs."""
+    ordered = np.sort(pairs)
+    at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
+    counts = np.diff(np.append(at, len(ordered)))
+    often = counts >= LEAST
+    return ordered[at[often]], counts[often]
 
 
 def find_rules(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs; returns the rules, named ``end + 1`` onward, and the rewritten ids.
+    """Replace frequent pairs until no pair is worth a rule; returns the rules and the rewritten ids.
 
-    ``end`` marks where documents end and is above all ids; no rule crosses it. Of the pairs
-    replaced in one pass, no id is the left part of one and the right part of another, so
-    the order of replacement does not matter.
+    Rules are named ``end + 1`` onward. ``end`` marks where documents end and is above all ids;
+    no rule crosses it. Of the pairs replaced together, no id is the left part of one and the
+    right part of another, so the order of replacement does not matter. All pairs are counted
+    once; afterwards only those beside replaced places change. Names that fit in 16 bits stay
+    there, since one wider name would double the size of all.
     """
-    small = end < 60_000  # then names stay within 16 bits too, and a pair takes 32
-    kind, pair_kind, bits, most = (np.uint16, np.uint32, 16, 65_535 - end) if small else (np.uint32, np.uint64, 32, 1 << 20)
+    small = end < 60_000
+    kind, pair_kind, bits = (np.uint16, np.uint32, 16) if small else (np.uint32, np.uint64, 32)
+    shift, most = pair_kind(bits), (1 << bits) - 1 - end
+
+    def pairs_at(places: np.ndarray) -> np.ndarray:
+        return text[places].astype(pair_kind) << shift | text[places + 1]
+
     text = ids.astype(kind)
     rules = np.empty((0, 2), np.uint32)
-    for _ in range(PASSES):
-        pairs = text[:-1].astype(pair_kind) << pair_kind(bits)
-        pairs |= text[1:]
-        ordered = np.sort(pairs)
-        at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
-        counts = np.diff(np.append(at, len(ordered)))
-        often = np.flatnonzero(counts >= LEAST)
-        often = often[np.argsort(-counts[often], kind="stable")][:PAIRS]
+    known, counts = _counted(text[:-1].astype(pair_kind) << shift | text[1:])
+    while len(known):
         role = np.zeros(end + 1 + len(rules), np.uint8)
         chosen = []
-        for pair in ordered[at[often]].tolist():
+        for pair in known[np.argsort(-counts, kind="stable")[:PAIRS]].tolist():
             a, b = pair >> bits, pair & (1 << bits) - 1
             if a != b and end not in (a, b) and role[a] != 2 and role[b] != 1 and len(rules) + len(chosen) < most:
                 role[a], role[b] = 1, 2
@@ -62,8 +72,8 @@ def find_rules(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
             break
         new = np.sort(np.array(chosen, pair_kind))
         # Small tables find the new name: number the left and the right parts of all new rules.
-        lefts, rights = (np.unique(x.astype(np.int64), return_inverse=True) for x in (
-            new >> pair_kind(bits), new & pair_kind((1 << bits) - 1)))
+        parts = new >> shift, new & pair_kind((1 << bits) - 1)
+        lefts, rights = (np.unique(x.astype(np.int64), return_inverse=True) for x in parts)
         names = np.full((len(lefts[0]), len(rights[0])), -1, np.int16)
         names[lefts[1], rights[1]] = np.arange(len(new))
         number = np.zeros(len(role), np.int16)
@@ -71,13 +81,24 @@ def find_rules(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         acts = role[text]
         places = np.flatnonzero((acts[:-1] == 1) & (acts[1:] == 2))
         name = names[number[text[places]], number[text[places + 1]]]
-        hit = name >= 0
-        places = places[hit]
-        text[places] = end + 1 + len(rules) + name[hit].astype(np.int64)
+        places, name = places[name >= 0], name[name >= 0]
+        # Pairs that touch a replaced place go, and those with a new name come.
+        beside = np.zeros(len(text) + 1, bool)
+        beside[places - 1] = beside[places] = beside[places + 1] = True
+        gone = np.sort(pairs_at(np.flatnonzero(beside[:len(text) - 1])))
+        counts = counts - (np.searchsorted(gone, known, "right") - np.searchsorted(gone, known))
+        text[places] = end + 1 + len(rules) + name.astype(np.int64)
         keep = np.ones(len(text), bool)
         keep[places + 1] = False
         text = text[keep]
-        parts = [new >> pair_kind(bits), new & pair_kind((1 << bits) - 1)]
+        moved = places - np.arange(len(places))
+        beside = np.zeros(len(text) + 1, bool)
+        beside[moved - 1] = beside[moved] = True
+        come, times = _counted(pairs_at(np.flatnonzero(beside[:len(text) - 1])))
+        often = counts >= LEAST
+        known, counts = np.concatenate([known[often], come]), np.concatenate([counts[often], times])
+        order = np.argsort(known)
+        known, counts = known[order], counts[order]
         rules = np.concatenate([rules, np.stack(parts, 1).astype(np.uint32)])
     return rules, text
 

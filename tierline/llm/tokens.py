@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import unicodedata
 from collections.abc import Callable
@@ -14,24 +13,42 @@ from tokenizers import Tokenizer
 
 #: Cached words per Python worker, about 200 MB; the cache starts anew beyond it.
 MOST_WORDS = 1_200_000
-#: Letters followed by ASCII signs. The apostrophe is left out: it may open a contraction.
-PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+#: ASCII signs that may follow a word. The apostrophe is left out: it may open a contraction.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class _Cache(dict):
-    """Works out what it does not hold yet."""
+class WordCache(dict):
+    """Ids of at most ``most`` words; works out what it does not hold yet."""
 
-    def __init__(self, find: Callable[[bytes], bytes]):
-        self._find = find
+    def __init__(self, find: Callable[[bytes | str], bytes], most: int = MOST_WORDS):
+        self._find, self._most = find, most
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes | str) -> bytes:
         found = self._find(word)
-        if len(self) >= MOST_WORDS:
+        if len(self) >= self._most:
             self.clear()
         self[word] = found
         return found
 
 
+class Spelling(dict):
+    """Letters, by code point, as the vocabulary's merges spell them in lower case.
+
+    Raises for what is no letter of an alphabet, or might change beside its neighbours.
+    """
+
+    def __init__(self, spell: Callable[[str], str]):
+        self._spell = spell
+
+    def __missing__(self, point: int) -> str:
+        letter = chr(point)
+        small = letter.lower()
+        if point >= 0x1100 or letter == "Σ" or not letter.isalpha() or len(small) > 1 or not unicodedata.is_normalized("NFC", letter + small):
+            raise ValueError(letter)
+        self[point] = self._spell(small)
+        return self[point]
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added.
 
@@ -45,57 +62,42 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache = _Cache(self._word)
-        self._letters: dict[str, bytes] = {}
-        self._signs: dict[bytes, bytes] = {}
-        self._chars: dict[int, str] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._cache = WordCache(self._word)
+        self._letters = WordCache(self._of_letters, MOST_WORDS // 2)
+        self._signs = WordCache(self._whole, MOST_WORDS // 10)
+        spell = self._tokenizer.pre_tokenizer
+        self._spelling = Spelling(lambda letter: spell.pre_tokenize_str(letter)[0][0])
         one = self._whole
         self._by_word = one("Ab\n c, d") == one("Ab") + one("c,") + one("d")
         self._by_letters = self._by_word and all(
-            one(w + s) == self._of_letters(w.lower()) + one(s)
+            one(w + s) == self._of_letters(w.translate(self._spelling)) + one(s)
             for w in ("Thereabouts", "CIÓN", "Übermäßig", "слово") for s in (".,", "!!", "*%", "_("))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
                         "<u4").tobytes()
 
-    def _of_letters(self, word: str) -> bytes:
-        """Ids of a lower-case word of letters alone, straight from the vocabulary's merges."""
-        got = self._letters.get(word)
-        if got is None:
-            spelt = word
-            if not word.isascii():
-                for c in set(map(ord, word)) - self._chars.keys():
-                    self._chars[c] = self._tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
-                spelt = word.translate(self._chars)
-            ids = [t.id for t in self._tokenizer.model.tokenize(spelt)]
-            got = self._letters[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return got
+    def _of_letters(self, spelt: str) -> bytes:
+        """Ids of a word of letters alone, straight from the vocabulary's merges."""
+        ids = [t.id for t in self._merge(spelt)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        found = self._by_letters and PLAIN.fullmatch(text)
-        if not found:
+        letters = text.rstrip(SIGNS)
+        if not self._by_letters or not letters:
             return self._whole(text)
-        letters = found[1].lower()
-        if not (letters.isascii() or letters.isalpha() and found[1].isalpha() and "Σ" not in text
-                and unicodedata.is_normalized("NFC", letters)):
+        try:
+            spelt = letters.lower() if letters.isascii() and letters.isalpha() else letters.translate(self._spelling)
+        except ValueError:
             return self._whole(text)
-        ids = self._of_letters(letters)
-        if not found[2]:
-            return ids
-        signs = found[2].encode()
-        if signs not in self._signs:
-            if len(self._signs) > MOST_WORDS // 10:
-                self._signs.clear()
-            self._signs[signs] = self._whole(found[2])
-        return ids + self._signs[signs]
+        ids = self._letters[spelt]
+        return ids if len(letters) == len(text) else ids + self._signs[text[len(letters):]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
             return [self._whole(t.decode()) for t in texts]
-        if len(self._letters) > MOST_WORDS // 2:
-            self._letters.clear()
         return [b"".join(map(self._cache.__getitem__, t.split())) for t in texts]
 
 
