@@ -63,6 +63,9 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._merge = self._tokenizer.model.tokenize
+        self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
+        #: Written in lower case, texts could hold these where they did not.
+        self._whole_only = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._cache = WordCache(self._word)
         self._letters = WordCache(self._of_letters, MOST_WORDS // 2)
         self._signs = WordCache(self._whole, MOST_WORDS // 10)
@@ -80,8 +83,7 @@ class TextEncoder:
 
     def _of_letters(self, spelt: str) -> bytes:
         """Ids of a word of letters alone, straight from the vocabulary's merges."""
-        ids = [t.id for t in self._merge(spelt)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self._packed[t.id] for t in self._merge(spelt)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -95,10 +97,17 @@ class TextEncoder:
         ids = self._letters[spelt]
         return ids if len(letters) == len(text) else ids + self._signs[text[len(letters):]]
 
+    def _words(self, text: bytes) -> list[bytes]:
+        if self._by_letters:  # then ASCII case is lost anyway, and fewer different words are left
+            small = text.lower()
+            if not any(t in small for t in self._whole_only):
+                text = small
+        return text.split()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
             return [self._whole(t.decode()) for t in texts]
-        return [b"".join(map(self._cache.__getitem__, t.split())) for t in texts]
+        return [b"".join(map(self._cache.__getitem__, self._words(t))) for t in texts]
 
 
 @functools.lru_cache(maxsize=2)
