@@ -20,11 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.operators.quality import conform
+from tierline.operators.ranges import balanced_cuts, range_number, range_predicates
 from tierline.sources.lake import Lake
 from tierline.specs import BATCH_COLUMN, TABLES
 
@@ -149,6 +150,28 @@ def extract_tables(lake: Lake, sources: Mapping[str, DataFrame | Callable[[], Da
     return outcomes
 
 
+def load_in_parts(lake: Lake, table: str, keys: DataFrame, read: Callable[[list[str]], DataFrame], run_ts: datetime,
+                  parts: int = 16) -> DataFrame:
+    """Load a whole source table in up to ``parts`` key ranges of about equal size, as one batch.
+
+    ``read`` gets one SQL condition per range and returns all their rows, as ``spark.read.jdbc``
+    does with its ``predicates``; ``keys`` holds the table's keys, or a sample. The batch
+    appears once all parts are written, and only then does the cursor advance. Returns
+    ``part, first_key, last_key, rows`` of every range that has rows.
+    """
+    spec = TABLES[table]
+    run_ts = _utc(run_ts)
+    cuts = balanced_cuts(keys, spec.key, parts)
+    source = conform(read(range_predicates(spec.key, cuts)), spec, strict=True)
+    written = lake.append_batch(table, source.select(*spec.columns).withColumn(BATCH_COLUMN, F.lit(run_ts)), run_ts)
+    if written.rows:
+        advance_cursor(lake, table, max(_utc(written.max_version), lookup_cursor(lake.cursors(), table) or EPOCH), run_ts)
+    loaded = lake.batch(table, written.label) if written.rows else lake.bronze(table).where("false")
+    sizes = loaded.groupBy(range_number(spec.key, cuts).alias("_range")).agg(
+        F.min(spec.key).alias("first_key"), F.max(spec.key).alias("last_key"), F.count(F.lit(1)).alias("rows"))
+    return sizes.select(F.row_number().over(Window.orderBy("_range")).alias("part"), "first_key", "last_key", "rows")  # a row per part
+
+
 def outcome_frame(lake: Lake, outcomes: list[ExtractOutcome]) -> DataFrame:
     return lake.spark.createDataFrame(
         [(o.table_name, o.rows, o.watermark, o.status) for o in outcomes], OUTCOME_SCHEMA)

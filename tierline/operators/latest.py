@@ -58,3 +58,11 @@ def current_rows(bronze: DataFrame, spec: TableSpec, keep_batch: bool = False) -
     """Silver view of a bronze changelog: the latest landed version of every key."""
     latest = latest_per_key(bronze, spec.key)
     return latest if keep_batch else latest.drop(BATCH_COLUMN)
+
+
+def without_deleted(landed: DataFrame, deletes: DataFrame | None, key: str) -> DataFrame:
+    """Landed rows without those of keys deleted since; what landed at that moment or later stays."""
+    if deletes is None:
+        return landed
+    known = landed.join(deletes, key, "left")
+    return known.where(F.col("deleted_since").isNull() | (F.col(BATCH_COLUMN) >= F.col("deleted_since"))).drop("deleted_since")

@@ -5,49 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.latest import latest_per_key
+from tierline.functions.expressions import utc_date
+from tierline.operators.asof import as_of
 from tierline.operators.metrics import DELIVERED, filter_status
 from tierline.plans.common import current, current_sql, fresh_lake
 from tierline.sources import tables
 
 
-def version_periods(landed: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``key``, ``columns`` and the period (``_from`` up to ``_until``) in which a version held.
-
-    A version holds from its ``updated_at`` until the key's next one, whenever either landed;
-    of versions with one stamp the one landed last counts. The last period has no end.
-    """
-    versions = latest_per_key(landed.select(key, "updated_at", "extracted_at", *columns), [key, "updated_at"], ["extracted_at"])
-    following = F.lead("updated_at").over(Window.partitionBy(key).orderBy("updated_at"))
-    return versions.select(F.col(key).alias("_key"), *columns, F.col("updated_at").alias("_from"), following.alias("_until"))
-
-
-def with_version_at(df: DataFrame, periods: DataFrame, key: str, moment: str) -> DataFrame:
-    """Add the columns of the version that held at ``moment``; null where none did."""
-    at = F.col(moment)
-    held = (F.col(key) == F.col("_key")) & (at >= F.col("_from")) & (F.col("_until").isNull() | (at < F.col("_until")))
-    return df.join(periods, held, "left").drop("_key", "_from", "_until")
-
-
 def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with its product and customer as they were when the order was made.
 
     Renames, new prices and moves after the order leave its facts alone. Lines whose order
     never landed are left out. The gold table is overwritten in full.
     """
-    customers = version_periods(tables.bronze(spark, folder, "customers"), "customer_id", ["country"])
-    products = version_periods(tables.bronze(spark, folder, "products"), "product_id", ["name", "category_id", "cost_price"])
     orders = current(spark, folder, "orders").select(
         "order_id", "customer_id", "order_status", F.col("created_at").alias("ordered_at"))
     items = current(spark, folder, "order_items").select("order_item_id", "order_id", "product_id", "quantity", "total_price")
-    sold = items.join(with_version_at(orders, customers, "customer_id", "ordered_at"), "order_id")
-    facts = with_version_at(sold, products, "product_id", "ordered_at").select(
+    bought = as_of(orders, tables.bronze(spark, folder, "customers"), "customer_id", "ordered_at", ["country"])
+    facts = as_of(items.join(bought, "order_id"), tables.bronze(spark, folder, "products"), "product_id", "ordered_at",
+                  ["name", "category_id", "cost_price"]).select(
         "order_item_id", "order_id", "customer_id", "product_id", "ordered_at", "order_status", "quantity", "total_price",
         F.col("name").alias("product_name"), "category_id", "cost_price", "country",
         (F.col("total_price") - F.col("quantity").cast("decimal(10,0)") * F.col("cost_price")).cast("decimal(22,2)").alias("margin"))
     return fresh_lake(spark, folder).write_snapshot("gold", "sales_facts", facts)
 
 
+def oversold_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that ask for more than was available of their product when the order was made.
+
+    Available is what was in stock less what was reserved. Each line is judged alone, and lines
+    of products without a stock record by then are left out.
+    """
+    orders = current(spark, folder, "orders").select("order_id", F.col("created_at").alias("ordered_at"))
+    lines = current(spark, folder, "order_items").select("order_item_id", "order_id", "product_id", "quantity").join(orders, "order_id")
+    available = (F.col("quantity").cast("long") - F.col("reserved_quantity")).alias("available")
+    stock = tables.bronze(spark, folder, "inventory").select("product_id", "updated_at", "extracted_at", "inventory_id", available)
+    found = as_of(lines, stock, "product_id", "ordered_at", ["available"], ties=["extracted_at", "inventory_id"])
+    return found.where(F.col("quantity") > F.col("available")).select(
+        "order_item_id", "order_id", "product_id", "ordered_at", "quantity", "available",
+        (F.col("quantity") - F.col("available")).alias("shortfall"))
+
+
+CUBE = ("month", "country", "category_id")
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered sales by month, country and category, with every subtotal and exact numbers of buyers.
+
+    Lines are first summed per order and category, so the eight groupings work on fewer rows.
+    The gold table is overwritten in full.
+    """
+    orders = filter_status(current(spark, folder, "orders"), DELIVERED).select(
+        "order_id", "customer_id", F.trunc(utc_date("created_at"), "month").alias("month"))
+    countries = current(spark, folder, "customers").select("customer_id", "country")
+    categories = current(spark, folder, "products").select("product_id", "category_id")
+    lines = current(spark, folder, "order_items").join(categories, "product_id", "left").groupBy("order_id", "category_id").agg(
+        F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
+    sales = lines.join(orders, "order_id").join(countries, "customer_id", "left")
+    kept = [F.when(F.grouping(c) == 0, c) for c in CUBE]
+    cube = sales.cube(*CUBE).agg(
+        F.concat_ws(",", *kept).alias("grouped_by"), F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("buyers"),
+        F.sum("units").cast("long").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")).where("orders > 0")
+    return fresh_lake(spark, folder).write_snapshot("gold", "sales_cube", cube.select(
+        "grouped_by", *CUBE, "orders", "buyers", "units", "revenue"))
+
+
 def refund_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Refunded payments against delivered revenue per product.
 
@@ -103,3 +125,24 @@ WITH i AS (SELECT *, SUM(total_price) OVER (PARTITION BY order_id) AS whole FROM
            FROM a GROUP BY 1)
 SELECT *, CASE WHEN delivered_revenue <> 0 THEN refunded_amount / delivered_revenue::DOUBLE END AS refund_rate FROM s
 """
+
+OVERSOLD_ORDER_LINES_SQL = f"""
+SELECT order_item_id, order_id, product_id, ordered_at, quantity, available, quantity - available AS shortfall
+FROM (SELECT i.order_item_id, i.order_id, i.product_id, o.created_at AS ordered_at, i.quantity,
+             arg_max(v.quantity::BIGINT - v.reserved_quantity, struct_pack(u := v.updated_at, e := v.extracted_at, i := v.inventory_id)) AS available
+      FROM {current_sql('order_items')} i JOIN {current_sql('orders')} o USING (order_id)
+      JOIN bronze_inventory v ON v.product_id = i.product_id AND v.updated_at <= o.created_at GROUP BY ALL)
+WHERE quantity > available
+"""
+
+SALES_CUBE_SQL = f"""
+SELECT concat_ws(',', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(country) = 0 THEN 'country' END,
+                 CASE WHEN GROUPING(category_id) = 0 THEN 'category_id' END) AS grouped_by, month, country, category_id,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS buyers, SUM(quantity)::BIGINT AS units,
+       SUM(total_price)::DECIMAL(20,2) AS revenue
+FROM (SELECT date_trunc('month', o.created_at AT TIME ZONE 'UTC')::DATE AS month, c.country, p.category_id, i.order_id, o.customer_id,
+             i.quantity, i.total_price
+      FROM {current_sql('order_items')} i JOIN {current_sql('orders')} o ON o.order_id = i.order_id AND o.order_status = 'DELIVERED'
+      LEFT JOIN {current_sql('customers')} c ON c.customer_id = o.customer_id LEFT JOIN {current_sql('products')} p ON p.product_id = i.product_id)
+GROUP BY CUBE (month, country, category_id) HAVING COUNT(*) > 0
+"""

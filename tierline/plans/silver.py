@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.operators.latest import current_rows
+from tierline.operators.latest import current_rows, without_deleted
 from tierline.plans.common import current_sql, fresh_lake
 from tierline.sources.lake import Lake
 from tierline.sources.tables import bronze
@@ -33,7 +33,7 @@ class SilverOutcome:
 
 
 def rebuild_silver(lake: Lake, table: str) -> SilverOutcome:
-    """Rebuild one silver table from its whole bronze history and publish it.
+    """Rebuild one silver table from its whole bronze history, without deleted keys, and publish it.
 
     The new snapshot goes to a new version and is published after the write commits,
     so the old snapshot may itself be an input. The written row count is observed in the
@@ -43,7 +43,7 @@ def rebuild_silver(lake: Lake, table: str) -> SilverOutcome:
     spec = TABLES[table]
     kept = Observation(f"silver_{table}")
     landed = lake.bronze(table)
-    silver = current_rows(landed, spec).observe(kept, F.count(F.lit(1)).alias("n"))
+    silver = current_rows(without_deleted(landed, lake.deletes(table), spec.key), spec).observe(kept, F.count(F.lit(1)).alias("n"))
     path = lake.write_version("silver", table, silver)
     lake.publish(path)
     return SilverOutcome(table, int(landed.count()), int(kept.get["n"]), "OK")

@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.plans.common import current, fresh_lake
-from tierline.sources import tables
+from tierline.operators.latest import current_rows
+from tierline.plans.common import fresh_lake
+from tierline.sources.lake import Lake
 from tierline.specs import BATCH_COLUMN, LANDED_TABLES, TABLES
 
 
@@ -24,47 +25,50 @@ def without_repeats(landed: DataFrame, key: str) -> DataFrame:
     return landed.withColumn("_previous", previous).where(~values.eqNullSafe(F.col("_previous"))).drop("_previous")
 
 
+def compact(lake: Lake, table: str) -> tuple[str, int, int]:
+    """Rewrite the table's landed history without repeats; returns its rows before and after."""
+    before = lake.bronze(table).count()
+    lake.rewrite_bronze({table: lambda landed: without_repeats(landed, TABLES[table].key)})
+    return table, before, lake.bronze(table).count()
+
+
 def compact_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a compacted history of every landed table; returns its rows before and after.
+    """Compact the history of every landed table; returns its rows before and after.
 
     Each table is published once it is written in full.
     """
     lake = fresh_lake(spark, folder)
-
-    def compact(table: str) -> tuple[str, int, int]:
-        landed = tables.bronze(spark, folder, table)
-        kept = lake.write_snapshot("compacted", table, without_repeats(landed, TABLES[table].key))
-        return table, landed.count(), kept.count()
-
     with ThreadPoolExecutor(max_workers=4) as pool:
-        sizes = list(pool.map(compact, LANDED_TABLES))
+        sizes = list(pool.map(lambda table: compact(lake, table), LANDED_TABLES))
     return spark.createDataFrame(sizes, "table_name string, rows_before bigint, rows_after bigint")
 
 
-def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+def erase_customers(lake: Lake) -> None:
     """Erase names, contacts and addresses of deleted customers from all their landed rows.
 
     A customer is deleted if their current version says so. Their orders lose the shipping
-    address too, and both tables are published at the same moment. Countries, keys and times
-    stay for the statistics. Returns the rewritten customer history.
+    address too, and both tables are replaced at the same moment, so silver rebuilt afterwards
+    holds none of it either. Countries, keys and times stay for the statistics.
     """
-    deleted = current(spark, folder, "customers").where(F.col("deleted_at").isNotNull()).select(
+    deleted = current_rows(lake.bronze("customers"), TABLES["customers"]).where(F.col("deleted_at").isNotNull()).select(
         "customer_id", F.lit(True).alias("_erase"))
     name = F.lit("erased")
     blank = {"first_name": name, "last_name": name, "email": F.concat(F.lit("erased-"), F.col("customer_id").cast("string")),
              **dict.fromkeys(("phone", "city", "state", "postal_code"), F.lit(None).cast("string"))}
-    lake = fresh_lake(spark, folder)
 
-    def rewrite(table: str, values: dict) -> str:
-        landed = tables.bronze(spark, folder, table)
+    def erased(landed: DataFrame, values: dict) -> DataFrame:
         marked = landed.join(deleted, "customer_id", "left")
-        erased = marked.select(*(F.when(F.col("_erase"), values[c]).otherwise(F.col(c)).alias(c) if c in values else c
-                                 for c in landed.columns))
-        return lake.write_version("erased", table, erased)
+        return marked.select(*(F.when(F.col("_erase"), values[c]).otherwise(F.col(c)).alias(c) if c in values else c
+                               for c in landed.columns))
+
+    lake.rewrite_bronze({"customers": lambda rows: erased(rows, blank), "orders": lambda rows: erased(rows, {"shipping_address": name})})
+
 
-    customers, orders = rewrite("customers", blank), rewrite("orders", {"shipping_address": name})
-    lake.publish(customers, orders)
-    return lake.read("erased", "customers")
+def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase deleted customers' personal data from the history; returns all landed customer rows."""
+    lake = fresh_lake(spark, folder)
+    erase_customers(lake)
+    return lake.bronze("customers")
 
 
 COMPACT_BRONZE_SQL = " UNION ALL ".join(

@@ -3,12 +3,15 @@
 Layout under the root::
 
     bronze/<table>/batch_id=<table>_<yyyyMMdd_HHmmss>/part-*.parquet    append-only
+    rewritten/<table>/version-<n>                                       history replaced as a whole
+    deleted/<table>/version-<n>                                         keys deleted in the source
     runs/<microseconds>.json                                            finished extract runs
     <layer>/<table>/version-<n>/part-*.parquet + _PUBLISHED             snapshots
     published/<id>                                                      snapshots published together
 
 A bronze table is the union of its landed history (Parquet written before this lake
-existed, if any) and the batches appended here. Snapshots are never overwritten in
+existed, if any) and the batches appended here. A rewrite (compaction, erasure, an import)
+takes the place of all that had landed before it; batches landed since are added. Snapshots are never overwritten in
 place: a new version is written next to the old one and becomes visible when its
 ``_PUBLISHED`` marker appears, so a job may read a table and publish its replacement.
 Versions of several tables name one file under ``published`` instead and become visible
@@ -18,6 +21,7 @@ together, at the moment that file appears.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -60,22 +64,36 @@ class Lake:
     def landed_dir(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
 
+    def _batches(self, table: str) -> list[str]:
+        return [n for n in storage.list_names(self.spark, self.landed_dir(table)) if n.startswith(f"{BATCH_ID}=")]
+
+    def _rewritten(self, table: str) -> tuple[str | None, set[str]]:
+        """The newest published rewrite and the batches that it replaces."""
+        path = self.published_path("rewritten", table)
+        return path, set(self.note_of(path).split("\n")) if path else set()
+
     def bronze(self, table: str) -> DataFrame:
-        """Every landed row of ``table``: history plus appended batches, repeats kept.
+        """Every landed row of ``table``, repeats kept: the history, or what was rewritten last, and later batches.
 
         Raises if the history lacks the table, or if nothing landed is found although silver
         holds rows: an unreadable table must not pass for an empty one.
         """
-        spec = TABLES[table]
-        schema = spec.bronze_schema()
+        return self._landed(table, self._batches(table))
+
+    def _landed(self, table: str, batches: list[str]) -> DataFrame:
+        schema = TABLES[table].bronze_schema()
+        rewrite, replaced = self._rewritten(table)
         parts = []
-        if self.history:
+        if rewrite:
+            parts.append(self.spark.read.schema(schema).parquet(rewrite))
+        elif self.history:
             if not storage.exists(self.spark, f"{self.history}/bronze_{table}.parquet"):
                 raise FileNotFoundError(f"no bronze_{table}.parquet in {self.history}")
             parts.append(read_table(self.spark, self.history, f"bronze_{table}", schema))
         landed = self.landed_dir(table)
-        if any(n.startswith(f"{BATCH_ID}=") for n in storage.list_names(self.spark, landed)):
-            parts.append(self.spark.read.schema(schema).parquet(landed).select(*schema.names))
+        later = [f"{landed}/{b}" for b in batches if b not in replaced]
+        if later:
+            parts.append(self.spark.read.schema(schema).parquet(*later).select(*schema.names))
         if not parts:
             if self.has("silver", table) and not self.read("silver", table).isEmpty():
                 raise FileNotFoundError(f"no landed rows of {table!r} under {landed}, though silver has some")
@@ -85,6 +103,42 @@ class Lake:
             out = out.unionByName(p)
         return out
 
+    def rewrite_bronze(self, changes: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Replace each table's landed history by what its function makes of it, all at one moment.
+
+        Batches that land meanwhile stay as they are and are read along with the new history.
+        """
+        paths, replaced = [], []
+        for table, change in changes.items():
+            batches = self._batches(table)
+            paths.append(self.write_version("rewritten", table, change(self._landed(table, batches)).select(
+                *TABLES[table].bronze_schema().names)))
+            replaced += batches
+        self.publish(*paths, note="\n".join(replaced))
+
+    def replaced_paths(self, table: str) -> list[str]:
+        """Files and folders that ``bronze`` no longer reads, for their owner to delete once no job uses them."""
+        path, replaced = self._rewritten(table)
+        if not path:
+            return []
+        older = [p for p in self.published_paths("rewritten", table) if p != path]
+        history = [f"{self.history}/bronze_{table}.parquet"] if self.history else []
+        return history + [f"{self.landed_dir(table)}/{b}" for b in sorted(replaced) if b] + older
+
+    def record_deletes(self, table: str, keys: DataFrame, run_ts: datetime) -> None:
+        """Note keys that the source no longer had at ``run_ts``; silver drops them until they land again."""
+        key = TABLES[table].key
+        self.publish(self.write_version("deleted", table, keys.select(key, F.lit(run_ts).alias("deleted_since"))))
+
+    def deletes(self, table: str) -> DataFrame | None:
+        """``key, deleted_since`` of every deleted key, its last deletion; None if there are none."""
+        paths = self.published_paths("deleted", table)
+        if not paths:
+            return None
+        key = TABLES[table].key
+        return self.spark.read.schema(f"{key} long, deleted_since timestamp").parquet(*paths).groupBy(key).agg(
+            F.max("deleted_since").alias("deleted_since"))
+
     def append_batch(self, table: str, batch: DataFrame, run_ts: datetime) -> BatchResult:
         """Append one batch under its label; count and greatest version come from the write.
 
@@ -95,6 +149,8 @@ class Lake:
         """
         spec = TABLES[table]
         label = _label(table, run_ts)
+        if f"{BATCH_ID}={label}" in self._rewritten(table)[1]:
+            raise ValueError(f"batch {label} has been rewritten; land new rows under a later time")
         obs = Observation(f"batch_{table}_{uuid.uuid4().hex[:8]}")
         (batch.select(*spec.bronze_schema().names)
          .sortWithinPartitions(spec.version, spec.key)
