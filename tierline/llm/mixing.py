@@ -46,7 +46,10 @@ class Mixture:
     domains: list[str]
     weights: np.ndarray
     least: float
+    most: float
     steps: list[np.ndarray] = field(default_factory=list)
+    #: By how much, relative to its target, each domain's tokens miss it.
+    missed: dict[str, float] = field(default_factory=dict)
 
     def members(self, texts: list[bytes]) -> np.ndarray:
         """The probability of each domain for each text; a blank text gets the general shares."""
@@ -59,11 +62,11 @@ class Mixture:
         """Repeat the projected steps for these documents."""
         rate = np.full(len(members), max(1.0, self.least))
         for step in self.steps:
-            rate = np.maximum(rate - members @ step, self.least)
+            rate = np.clip(rate - members @ step, self.least, self.most)
         return rate
 
 
-def learn_domains(docs: DataFrame, domains: list[str], domain: str, doc_id: str, text: str, least: float) -> Mixture:
+def learn_domains(docs: DataFrame, domains: list[str], domain: str, doc_id: str, text: str, least: float, most: float) -> Mixture:
     """Softmax regression on up to MOST_LABELLED documents of each domain, spread by their id."""
     labelled = docs.select(*(F.col(c).alias(a) for c, a in ((domain, "_domain"), (doc_id, "_id"), (text, "_text"))))
 
@@ -85,24 +88,28 @@ def learn_domains(docs: DataFrame, domains: list[str], domain: str, doc_id: str,
     truth = np.eye(len(domains))[y]
     for _ in range(300 if len(y) else 0):
         weights -= 4.0 * (x.T @ (_softmax(x @ weights) - truth) / len(y) + 1e-5 * weights)
-    return Mixture(domains, weights, least)
+    return Mixture(domains, weights, least, most)
 
 
 def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, domain: str, doc_id: str = "doc_id",
-              text: str = "text", least: float = 1.0) -> Mixture:
-    """Fit rates of at least ``least`` so that domains hold ``targets`` of all expected tokens.
+              text: str = "text", least: float = 1.0, most: float = 8.0) -> Mixture:
+    """Fit rates from ``least`` to ``most`` so that domains hold ``targets`` of all expected tokens.
 
     Tokens are words between white space. The total is the least that can be met with one
     rate for all documents whose likeliest domain is the same, so that the domain which
     exceeds its target the most about keeps its tokens, and the others are repeated until they
-    match. A target for a domain that no labelled document has is left out; without any
-    domain, all rates are one. Raises ValueError if the targets are not met to within CLOSE.
+    match. Where a domain is so scarce that it would be repeated more than ``most`` times, the
+    others are used less instead, down to not at all. A target for a domain without labelled
+    words is left out; without any domain, all rates are one. Targets that cannot be met, such
+    as those of domains whose texts look alike, are met as well as they can be; ``missed`` says
+    how far each domain is off.
     """
-    known = {r[0] for r in labelled.select(domain).where(F.col(domain).isin(list(targets))).distinct().collect()}
+    worded = F.col(text).rlike(r"[^\x20\x09-\x0D]") & F.col(domain).isin(list(targets))
+    known = {r[0] for r in labelled.where(worded).select(domain).distinct().collect()}
     domains = sorted(known)
     if not domains:
-        return Mixture([], np.zeros((FEATURES + 1, 0)), least)
-    model = learn_domains(labelled, domains, domain, doc_id, text, least)
+        return Mixture([], np.zeros((FEATURES + 1, 0)), least, most)
+    model = learn_domains(labelled, domains, domain, doc_id, text, least, most)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,23 +143,32 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *
     share = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
     parts = np.linalg.lstsq(likeliest.T, share, rcond=None)[0]
     if parts.min() <= 0 or not np.allclose(parts @ likeliest, share):
-        raise ValueError(f"the texts do not tell {', '.join(domains)} apart well enough to meet their targets")
-    wanted = share * max(1.0, least) / parts.min()
+        wanted = share * likeliest.sum()  # out of reach; come as close as the texts allow
+        model.least = 0.0
+    elif parts.max() > most * parts.min():
+        wanted = share * 0.9 * most / parts.max()  # the rest leaves room for documents between domains
+        model.least = 0.0
+    else:
+        wanted = share * max(1.0, least) / parts.min()
 
     def response(p: np.ndarray, r: np.ndarray, t: np.ndarray) -> np.ndarray:
-        """The domains' tokens, and how they change with a step while rates at the least stay there."""
-        free = t * (r > least) if model.steps else t
+        """The domains' tokens, and how they change with a step while rates at a bound stay there."""
+        free = t * ((r > model.least) & (r < most)) if model.steps else t
         return np.concatenate([(t * r) @ p, ((p * free[:, None]).T @ p).ravel()])
 
+    best, before = np.inf, 0
     for _ in range(STEPS + 1):
         found = totals(response)
         error = found[:n] - wanted
         missed = np.abs(error / wanted).max()
-        if missed < CLOSE:
-            return model
-        # Scaled by the response, a step meets the targets but for rates that it takes to the least.
+        if missed < best:
+            best, before, model.missed = missed, len(model.steps), dict(zip(domains, (error / wanted).tolist()))
+        if missed < CLOSE or len(model.steps) > before + 5:
+            break
+        # Scaled by the response, a step meets the targets but for rates that it takes to a bound.
         model.steps.append(np.linalg.lstsq(found[n:].reshape(n, n), error, rcond=None)[0])
-    raise ValueError(f"a domain still misses its target by {missed:.2%} after {STEPS} steps")
+    del model.steps[before:]
+    return model
 
 
 def with_rates(docs: DataFrame, model: Mixture, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
