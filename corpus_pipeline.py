@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of scarce languages until each language has its share of the tokens."""
     model = mixing.fit_rates(docs, docs, jobs.LANGUAGE_WEIGHTS, domain="lang")
     rated = mixing.with_rates(docs, model)
-    return rated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return rated.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
