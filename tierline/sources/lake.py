@@ -21,7 +21,7 @@ together, at the moment that file appears.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -201,12 +201,12 @@ class Lake:
         return [n for n in storage.list_names(self.spark, self._table_dir(layer, table))
                 if n.startswith("version-")]
 
-    def write_version(self, layer: str, table: str, df: DataFrame) -> str:
+    def write_version(self, layer: str, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a new, not yet visible version of a snapshot; returns its path."""
         versions = self._versions(layer, table)
         n = 1 + max((int(v.split("-")[1]) for v in versions), default=0)
         path = f"{self._table_dir(layer, table)}/version-{n:08d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def publish(self, *paths: str, note: str = "") -> None:
