@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from tierline.llm.common import utf8
 from tierline.llm.tokens import WordCache
 
+#: Distinct words that a worker remembers, about 100 MB, and rows that it converts at once.
+KNOWN_WORDS, ROWS = 400_000, 1_000
 #: How the 50k vocabularies cut texts: contractions, letters, digits and signs with a blank before them, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -67,7 +69,7 @@ class ByteVocabulary:
             self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self._pieces = {rank: piece for piece, rank in self.ranks.items()}
         self._words = regex.compile(split).findall
-        self._known = WordCache(self._fold)
+        self._known = WordCache(self._fold, KNOWN_WORDS)
 
     def _fold(self, word: str) -> bytes:
         ids = merge_word(word.encode(), self.ranks)
@@ -93,8 +95,9 @@ def _with_binary(df: DataFrame, source: str, added: str, convert: Callable[[pa.A
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array(convert(batch.column(len(kept))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*kept, added])
+            for rows in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                made = pa.array(convert(rows.column(len(kept))), pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], made], [*kept, added])
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(added, T.BinaryType())])
     return df.select(*(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)), F.col(source).alias("_source")).mapInArrow(run, schema)
