@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from tierline.plans import analytics, changes, checks, feed, feeds, gold, history, sales, silver, tree, upkeep
+from tierline.plans import analytics, changes, checks, feed, feeds, gold, history, retention, sales, silver, tree, upkeep
 
 JOBS = [
     (gold.product_performance, gold.PRODUCT_PERFORMANCE_SQL),
@@ -80,6 +80,7 @@ JOBS = [
     (sales.oversold_order_lines, sales.OVERSOLD_ORDER_LINES_SQL),
     (sales.sales_cube, sales.SALES_CUBE_SQL),
     (feeds.gold_daily_changes, feeds.GOLD_DAILY_CHANGES_SQL),
+    (retention.retention_purge, retention.RETENTION_PURGE_SQL),
     (upkeep.compact_bronze, upkeep.COMPACT_BRONZE_SQL),
     (upkeep.erase_deleted_customers, upkeep.ERASE_DELETED_CUSTOMERS_SQL),
     (feed.load_order_feed, feed.LOAD_ORDER_FEED_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.asof import as_of
 from tierline.operators.extract import ExtractFailed, extract_tables, load_in_parts, lookup_cursor
+from tierline.operators.purge import plan_deletes
 from tierline.operators.ranges import balanced_cuts, in_ranges, range_number, range_predicates
 from tierline.operators.reconcile import compare, reconcile
 from tierline.plans import upkeep
@@ -181,3 +183,28 @@ def test_changes_add_up_to_gold_after_every_run(spark, small, work):
     total = read_changes(lake).groupBy("product_id").agg(F.sum("units_change").alias("u"), F.sum("revenue_change").alias("r"))
     gold = product_performance_frame(spark, small)
     assert {(r.product_id, r.u, r.r) for r in total.collect()} == {(r.product_id, r.total_units_sold, r.total_revenue) for r in gold.collect()}
+
+
+def test_deletes_travel_down_and_refusals_up(spark):
+    """Made-up chains a - b - c of cascading rows; in chain 2 a row of d refers to the bottom, in chain 3 a kept row."""
+    links = [(*child, *parent, goes) for n in (1, 2, 3) for child, parent, goes in (
+        (("b", n), ("a", n), True), (("c", n), ("b", n), True), (("c", 10 + n), ("b", n), True))]
+    links += [("d", 1, "c", 2, False), ("c", 9, "b", 3, True), ("c", 12, "e", 1, False), ("f", 1, "f", 1, True)]
+
+    def nodes(*named):
+        return spark.createDataFrame(list(named), "table_name string, key_value long")
+
+    going, refused = plan_deletes(nodes(("a", 1), ("a", 2), ("a", 3), ("e", 1), ("f", 1), ("a", 1)), spark.createDataFrame(
+        links, "child_table string, child_key long, parent_table string, parent_key long, cascade boolean"), nodes(("c", 9)))
+    assert sorted(map(tuple, going.collect())) == [("a", 1), ("b", 1), ("c", 1), ("c", 11), ("f", 1)]
+    assert sorted(map(tuple, refused.collect())) == [("a", 2, "b"), ("a", 3, "b"), ("e", 1, "c")]
+
+
+def test_clustered_lines_lie_in_few_files(spark, small):
+    files = upkeep.cluster_order_lines(spark, small).collect()
+    lines = spark.read.parquet(f"{small}/bronze_order_items.parquet").select("product_id", "updated_at").collect()
+    assert sum(f.rows for f in files) == len(lines) and len(files) <= 64 and max(f.rows for f in files) <= 2 * -(-len(lines) // 64)
+    for column in ("product_id", "updated_at"):
+        often = {v for v, n in Counter(x[column] for x in lines).items() if 20 * n > len(lines)}
+        opened = [sum(f[f"first_{column}"] <= x[column] <= f[f"last_{column}"] for f in files) for x in lines if x[column] not in often]
+        assert sum(opened) / len(opened) <= 24

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.latest import current_rows
+from tierline.operators.layout import z_order
 from tierline.plans.common import fresh_lake
 from tierline.sources.lake import Lake
 from tierline.specs import BATCH_COLUMN, LANDED_TABLES, TABLES
@@ -71,6 +72,20 @@ def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bronze("customers")
 
 
+def cluster_order_lines(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """Lay out the landed order lines so that reading one product, or one period, opens few files.
+
+    Every row stays, repeats included. The new layout replaces the old once it is complete.
+    Returns each file's rows and its smallest and greatest product and version time.
+    """
+    lake = fresh_lake(spark, folder)
+    lake.rewrite_bronze({"order_items": lambda landed: z_order(landed, [F.col("product_id"), F.unix_micros("updated_at")], files)})
+    written = lake.bronze("order_items").groupBy(F.input_file_name().alias("_file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("product_id").alias("first_product_id"), F.max("product_id").alias("last_product_id"),
+        F.min("updated_at").alias("first_updated_at"), F.max("updated_at").alias("last_updated_at"))
+    return written.withColumn("file", F.row_number().over(Window.orderBy("_file"))).select("file", *written.columns[1:])  # a row per file
+
+
 COMPACT_BRONZE_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM bronze_{t}) AS rows_before, COUNT(*) AS rows_after
     FROM (SELECT extracted_at, v, row_number() OVER w AS n, lag(v) OVER w AS previous FROM (
