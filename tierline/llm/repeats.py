@@ -21,16 +21,17 @@ import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.llm.common import utf8, written
 
-#: Rows of a file that form one group: they send and receive their hashes together.
-GROUP_ROWS = 1_024
-#: Rows of the corpus for each share of the hashes, and the fewest shares.
-SHARE_ROWS, SHARES = 1 << 18, 48
+#: Most rows and bytes of text that form one group: they send and receive their hashes together.
+#: A longer text is a group of its own.
+GROUP_ROWS, GROUP_BYTES = 1_024, 1 << 23
+#: Bytes of text for each share of the hashes, and the fewest shares.
+SHARE_BYTES, SHARES = 1 << 29, 48
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -136,14 +137,24 @@ def _covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(edge[:n]) > 0
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` as c0, c1, ... and the group that a row's place in its file gives."""
+def _grouped(docs: DataFrame, place: int) -> DataFrame:
+    """The columns of ``docs`` as c0, c1, ... and the group that a row's text size and place in its file give.
+
+    Texts of about the same size, up to a factor of two, share groups; the longer they are, the
+    shorter is the stretch of the file that forms a group.
+    """
     columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    group = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / GROUP_ROWS))
+    size = F.coalesce(F.octet_length(F.col(f"`{docs.columns[place]}`")), F.lit(0))
+    often = F.greatest(F.ceil(F.log2(F.greatest(size, F.lit(1)) * GROUP_ROWS / GROUP_BYTES)), F.lit(0))
+    rows = F.greatest(F.floor(GROUP_ROWS / F.pow(F.lit(2.0), often)), F.lit(1)).alias("_rows")
+
+    def group(rows: Column) -> Column:
+        return F.xxhash64("_metadata.file_path", rows, F.floor(F.col("_metadata.row_index") / rows)).alias("_group")
+
     try:
-        return docs.select(*columns, group.alias("_group"))
+        return docs.select(*columns, group(rows))
     except AnalysisException:  # not a plain scan of files
-        return written(docs.select(*columns), "texts").select("*", group.alias("_group"))
+        return written(docs.select(*columns, rows), "texts").select(*(f"c{i}" for i in range(len(columns))), group(F.col("_rows")))
 
 
 def remove_repeats(docs: DataFrame, *, text: str = "text", window: int = 35) -> DataFrame:
@@ -160,8 +171,8 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", window: int = 35) ->
     place = docs.columns.index(text)
     columns = len(docs.columns)
     fields = [*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
-    docs = _grouped(docs)
-    shares = SHARES + docs.count() // SHARE_ROWS
+    docs = _grouped(docs, place)
+    shares = SHARES + (docs.agg(F.sum(F.octet_length(f"c{place}"))).first()[0] or 0) // SHARE_BYTES
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
