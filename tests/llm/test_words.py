@@ -12,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tierline.llm import byte_bpe, jobs, periodic, spelling, token_store
+from tierline.llm.common import written
 from tierline.llm.tokens import TextEncoder
 
 #: Made up for the tests: null, blank, repeated and odd texts.
@@ -113,6 +114,13 @@ def test_variants_match_all_pairs(spark):
     assert got == want and got["colourss"][1:3] == ("colours", "colour")
 
 
+def test_signed_words_are_never_broadcast(spark):
+    """However small the vocabulary looks, its signatures are many times as large."""
+    words = written(spark.createDataFrame([("colour", 500), ("colours", 60)], "word string, n long"), "test-words")
+    plan = spelling.near_words(words, 6)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stored_tokens_match_the_tokenizer(spark):
     """Start, length and checksum of every document of a whole table, over several shards."""
     vocabulary = Tokenizer.from_file(jobs.vocabulary())

@@ -76,7 +76,8 @@ def near_words(vocabulary: DataFrame, least_length: int) -> DataFrame:
                                                   *(c.take(repeat) for c in rows.columns)], ["signature", "word", "n"])
 
     signed = vocabulary.select("word", "n").mapInArrow(sign, "signature long, word string, n long")
-    other = signed.select("signature", F.col("word").alias("_near"), F.col("n").alias("_n"))
+    # Signed words are many times the words, which Spark's size estimates don't see: it would broadcast them.
+    other = signed.select("signature", F.col("word").alias("_near"), F.col("n").alias("_n")).hint("merge")
     pairs = signed.join(other, "signature").where(F.levenshtein("word", "_near", 1) == 1)
     # A pair meets at several signatures; counting distinct words merges it before the shuffle.
     return pairs.groupBy("word").agg(F.count_distinct("_near").alias("n_near"),
@@ -90,7 +91,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """
     state = written(links.select("word", F.col("form").alias("root"), F.lit(True).alias("_open")), "spelling-roots")
     while not state.where("_open").isEmpty():
-        further = state.select(F.col("word").alias("root"), F.col("root").alias("_next"))
+        further = state.select(F.col("word").alias("root"), F.col("root").alias("_next")).hint("merge")
         state = written(state.join(further, "root", "left").select(
             "word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_open")), "spelling-roots")
     return state.drop("_open")
@@ -113,6 +114,6 @@ def group_variants(docs: DataFrame, *, text: str = "text", least_length: int = 6
     known = written(vocabulary.join(near_words(vocabulary, least_length), "word", "left").select(
         "word", F.when(dominant, F.col("near.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(dominant, -F.col("near.n")).alias("form_n")), "spelling-forms")
-    roots = chain_ends(known.where("form IS NOT NULL"))
+    roots = chain_ends(known.where("form IS NOT NULL")).hint("merge")
     return known.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
