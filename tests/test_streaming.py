@@ -77,6 +77,27 @@ def test_revenue_follows_runs_in_which_tables_land_nothing(spark, work):
     assert found == [[], [("old", 2)], [("new", 2)], []]
 
 
+def test_waiting_runs_are_taken_in_one_pass_with_gold_after_each(spark, work):
+    lake = Lake(spark, work)
+    # Made-up rows: a line that moves to another order, a late product, an order that is returned.
+    item = {"order_item_id": 1, "order_id": 1, "product_id": 7, "quantity": 2, "total_price": Decimal("9.00"), "updated_at": START}
+    days = [{"order_items": [item], "orders": [_order(1, 0, 1), _order(2, 0, 1, "PENDING")]},
+            {"products": [{"product_id": 7, "name": "old", "updated_at": START}]},
+            {"order_items": [item | {"order_id": 2, "quantity": 3, "updated_at": START + timedelta(hours=50)}]},
+            {"orders": [_order(2, 0, 70)], "products": [{"product_id": 7, "name": "new", "updated_at": START + timedelta(days=3)}]}]
+    want = [[], [("old", 2)], [], [("new", 3)]]
+    for day, landed in enumerate(days):
+        for table, rows in landed.items():
+            _land(lake, table, day, rows)
+    runs = [START + timedelta(days=day) for day in range(4)]
+    lake.finish_run(*runs)
+    jobs.product_revenue_stream(lake, f"{work}/revenue").awaitTermination()
+    after = [jobs.read_product_revenue(lake, int(r.timestamp()) * 1_000_000) for r in runs]
+    assert [[(r.name, r.total_units_sold) for r in gold.collect()] for gold in after] == want
+    assert [(r.name, r.total_units_sold) for r in lake.read("gold", "product_performance").collect()] == want[-1]
+    assert len(lake.published_paths("gold", "product_performance")) == 1
+
+
 def test_runs_finish_in_order(spark, work):
     lake = Lake(spark, work)
     lake.finish_run(START)

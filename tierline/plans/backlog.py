@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.expressions import utc_date
+from tierline.operators.signed import known_periods
 from tierline.plans.common import fresh_lake
-from tierline.plans.feeds import known_periods
 from tierline.sources.lake import Lake
 from tierline.sources.tables import empty
 from tierline.specs import BATCH_COLUMN, LANDED_TABLES, REFERENCES, TABLES

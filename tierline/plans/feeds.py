@@ -4,52 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.expressions import utc_date
-from tierline.operators.latest import latest_per_key
-from tierline.operators.metrics import DELIVERED
+from tierline.operators.signed import signed_lines, touching
 from tierline.plans.common import current_sql, fresh_lake
 from tierline.sources.lake import Lake
 from tierline.sources.tables import empty
-from tierline.specs import BATCH_COLUMN, VERSION_COLUMN
+from tierline.specs import BATCH_COLUMN
 
 CHANGES_SCHEMA = "day date, product_id long, units_change long, revenue_change decimal(20,2)"
 
 
-def known_periods(landed: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``key``, ``columns`` and the days (``_from`` up to ``_until``) on which a row was the latest one landed.
-
-    A key lands once a day, copies aside, so no key has more rows than the history has days.
-    """
-    daily = latest_per_key(landed.select(key, VERSION_COLUMN, BATCH_COLUMN, *columns).withColumn("_from", utc_date(BATCH_COLUMN)), [key, "_from"])
-    days = Window.partitionBy(key).orderBy("_from")
-    latest = F.max(F.struct(VERSION_COLUMN, BATCH_COLUMN, *columns)).over(days)  # a late row never replaces a newer one
-    return daily.select(key, latest.alias("_row"), "_from", F.lead("_from").over(days).alias("_until")).select(
-        key, *(F.col(f"_row.{c}").alias(c) for c in columns), "_from", "_until")
-
-
 def signed_changes(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per day and product, how units and revenue of delivered orders changed, from the landed rows.
-
-    A line counts while its order is delivered and its product is known. It comes in as a plus
-    row on the first such day and leaves as a minus row after the last.
-    """
-    delivered = known_periods(orders, "order_id", ["order_status"]).where(F.col("order_status") == DELIVERED).select(
-        "order_id", F.col("_from").alias("_since"), F.col("_until").alias("_to"))
-    lines = known_periods(items, "order_item_id", ["order_id", "product_id", "quantity", "total_price"])
-    first = products.groupBy("product_id").agg(F.min(utc_date(BATCH_COLUMN)).alias("_first"))
-    start, end = F.greatest("_from", "_since", "_first"), F.least("_until", "_to")
-    counted = lines.join(delivered, "order_id").join(first, "product_id").where(end.isNull() | (start < end))
-
-    def change(day: Column, sign: int) -> Column:
-        return F.struct(day.alias("day"), (sign * F.col("quantity")).alias("units"), (sign * F.col("total_price")).alias("revenue"))
-
-    signed = counted.select("product_id", F.explode(F.array(change(start, 1), change(end, -1))).alias("_c")).where("_c.day IS NOT NULL")
-    return signed.groupBy(F.col("_c.day").alias("day"), "product_id").agg(
-        F.coalesce(F.sum("_c.units"), F.lit(0)).cast("long").alias("units_change"),
-        F.coalesce(F.sum("_c.revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue_change")).where(
+    """Per day and product, how units and revenue of delivered orders changed, from the landed rows."""
+    signed = signed_lines(orders, items, products, utc_date(BATCH_COLUMN))
+    return signed.groupBy(F.col("moment").alias("day"), "product_id").agg(
+        F.coalesce(F.sum(F.col("sign") * F.col("quantity")), F.lit(0)).cast("long").alias("units_change"),
+        F.coalesce(F.sum(F.col("sign") * F.col("total_price")), F.lit(0)).cast("decimal(20,2)").alias("revenue_change")).where(
         "units_change <> 0 OR revenue_change <> 0")
 
 
@@ -64,15 +37,7 @@ def append_changes(lake: Lake, through: date) -> None:
         return
     orders, items, products = (lake.bronze(t).where(utc_date(BATCH_COLUMN) <= F.lit(through)) for t in ("orders", "order_items", "products"))
     if done:
-        def new(df: DataFrame) -> DataFrame:
-            return df.where(utc_date(BATCH_COLUMN) > F.lit(done).cast("date"))
-
-        # All versions of a touched line are needed, and lines may have moved between orders.
-        moved = items.join(new(products).select("product_id").distinct(), "product_id", "left_semi").select("order_id")
-        touched = new(orders).select("order_id").union(new(items).select("order_id")).union(moved).distinct()
-        lines = items.join(touched, "order_id", "left_semi").select("order_item_id").distinct()
-        items = items.join(lines, "order_item_id", "left_semi")
-        orders = orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
+        orders, items = touching(orders, items, products, utc_date(BATCH_COLUMN) > F.lit(done).cast("date"))
     changes = signed_changes(orders, items, products)
     if done:
         changes = changes.where(F.col("day") > F.lit(done).cast("date"))
