@@ -175,6 +175,21 @@ def test_delete_cascades_or_is_refused(spark):
     assert [r.order_item_id for r in kids["order_items"].collect()] == [12]
 
 
+def test_requested_deletes_are_worked_out_once(spark):
+    orders = spark.createDataFrame([(1,), (2,)], "order_id long")
+    items = spark.createDataFrame([(10, 1), (11, 2)], "order_item_id long, order_id long")
+    written = []
+
+    def materialize(df):
+        written.append(df.columns)
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    report, _, _ = M.delete_with_references(orders, "order_id", orders.where("order_id = 1"), [
+        M.Child("order_items", items, "order_id", "cascade")], materialize)
+    assert written[0] == ["order_id"] and len(written) == 2
+    assert [tuple(r) for r in report.collect()] == [(1, "deleted", None, 1)]
+
+
 @pytest.mark.parametrize("buckets", [1, 3, 8])
 def test_dense_keys_do_not_depend_on_partitioning(spark, buckets):
     rows = [(i, t(i % 5)) for i in range(1, 41)]

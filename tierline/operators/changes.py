@@ -151,10 +151,13 @@ def delete_with_references(parent: DataFrame, key: str, requested: DataFrame,
     ``outcome``, ``blocked_by`` (restricting children, comma-joined, null when deleted)
     and ``removed_<child>`` counts of cascaded rows (0 when refused). Children are cut
     to the rows naming a requested key, then reduced to one row per key. ``materialize``
-    (for example a write and read-back) is applied to the report once, so that the new
-    snapshots and the returned report all derive from one computed copy.
+    (for example a write and read-back) is applied to the requested keys and to the report,
+    so that every child meets one computed copy of the keys, and the new snapshots and the
+    returned report derive from one copy of the report.
     """
     keys = requested.select(key).distinct()
+    if materialize is not None:
+        keys = materialize(keys)
     req = keys
     blockers: list[Column] = []
     for ch in children:
