@@ -56,3 +56,9 @@ def test_hot_keys_are_not_shuffled_row_by_row(spark, small):
         assert moved and all(node in ("HashAggregate", "WindowGroupLimit", "SortAggregate") for node in moved), moved
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_offending_rows_are_looked_up_by_known_values(spark, small):
+    found = _plan(checks.constraint_violation_rows(spark, small))
+    assert "LeftSemi" in found
+    assert "LeftAnti" not in found and "Aggregate" not in found, "repeated and missing values are found before"

@@ -245,26 +245,37 @@ def rule_violation_rows(df: DataFrame, spec: TableSpec, table: str) -> DataFrame
 
 
 def unique_violation_rows(df: DataFrame, spec: TableSpec, table: str,
-                          columns: Sequence[str] | None = None) -> DataFrame:
-    """Every row carrying a repeated non-null key value, not only the extra copies."""
+                          columns: Sequence[str] | None = None, repeated: DataFrame | None = None) -> DataFrame:
+    """Every row carrying a repeated non-null key value, not only the extra copies.
+
+    ``repeated`` holds the table's ``repeated_values`` if they are known already.
+    """
     columns = list(columns or (spec.key, *spec.alternate_keys))
     kv = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                       F.col(c).cast("string").alias("value"))
                              for c in columns]))
     rows = df.select(F.col(spec.key), kv.alias("kv")).select(spec.key, "kv.*").where(
         F.col("value").isNotNull())
-    dupes = repeated_values(df, columns).select("column_name", "value")
+    dupes = (repeated_values(df, columns) if repeated is None else repeated).select("column_name", "value")
     hit = rows.join(dupes, ["column_name", "value"], "left_semi")
     return _tag(hit, table, spec.key, F.concat(F.lit("unique:"), F.col("column_name")))
 
 
-def reference_violation_rows(child: DataFrame, child_spec: TableSpec, ref: Reference,
-                             parent: DataFrame, parent_key: str) -> DataFrame:
+def missing_parents(child: DataFrame, ref: Reference, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Every value of the reference that no parent has, once."""
+    return orphans(child.select(ref.column).distinct(), ref.column, parent, parent_key).select(ref.column)
+
+
+def reference_violation_rows(child: DataFrame, child_spec: TableSpec, ref: Reference, parent: DataFrame,
+                             parent_key: str, missing: DataFrame | None = None) -> DataFrame:
     """Rows that name a missing parent. The missing values are found first, one row each, so
-    that a parent shared by many rows is looked up once."""
-    rows = child.select(child_spec.key, ref.column)
-    missing = orphans(rows.select(ref.column).distinct(), ref.column, parent, parent_key)
-    hit = rows.join(missing.select(ref.column), ref.column, "left_semi")
+    that a parent shared by many rows is looked up once.
+
+    ``missing`` holds the reference's ``missing_parents`` if they are known already.
+    """
+    if missing is None:
+        missing = missing_parents(child, ref, parent, parent_key)
+    hit = child.select(child_spec.key, ref.column).join(missing, ref.column, "left_semi")
     return _tag(hit, ref.child, child_spec.key, f"reference:{ref.column}")
 
 

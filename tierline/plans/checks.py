@@ -104,16 +104,30 @@ def conform_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per offending row and check, for key, range, allowed and reference rules."""
+    """One row per offending row and check, for key, range, allowed and reference rules.
+
+    Repeated and missing values are written first. Spark then knows how few they are when it
+    plans the search for their rows, and does not sort whole tables for it.
+    """
     inputs = checked_inputs(spark, folder, materialize=True)
-    parts = [Q.unique_violation_rows(inputs[t], TABLES[t], t) for t in CHECKED_TABLES]
+    lake = fresh_lake(spark, folder)
+    repeated = lake.write_snapshot("work", "repeated_values", Q.union_all(
+        Q.repeated_values(inputs[t], (TABLES[t].key, *TABLES[t].alternate_keys)).withColumn("table_name", F.lit(t))
+        for t in CHECKED_TABLES))
+    missing = lake.write_snapshot("work", "missing_parents", Q.union_all(
+        Q.missing_parents(inputs[r.child], r, inputs[r.parent], TABLES[r.parent].key).select(
+            F.lit(r.child).alias("table_name"), F.lit(r.column).alias("column_name"), F.col(r.column).alias("value"))
+        for r in REFERENCES))
+    parts = [Q.unique_violation_rows(inputs[t], TABLES[t], t, repeated=repeated.where(F.col("table_name") == t))
+             for t in CHECKED_TABLES]
     for t in CHECKED_TABLES:
         rows = Q.rule_violation_rows(inputs[t], TABLES[t], t)
         if rows is not None:
             parts.append(rows)
     for r in REFERENCES:
-        parts.append(Q.reference_violation_rows(inputs[r.child], TABLES[r.child], r,
-                                                inputs[r.parent], TABLES[r.parent].key))
+        named = missing.where((F.col("table_name") == r.child) & (F.col("column_name") == r.column))
+        parts.append(Q.reference_violation_rows(inputs[r.child], TABLES[r.child], r, inputs[r.parent], TABLES[r.parent].key,
+                                                named.select(F.col("value").alias(r.column))))
     return Q.union_all(parts)
 
 
