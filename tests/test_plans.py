@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tierline.operators.extract import filter_changed_since
+from tierline.operators.purge import plan_deletes
 from tierline.plans import analytics, checks, gold, history
 from tierline.plans.common import current
 from tierline.sources import tables
@@ -62,3 +63,14 @@ def test_offending_rows_are_looked_up_by_known_values(spark, small):
     found = _plan(checks.constraint_violation_rows(spark, small))
     assert "LeftSemi" in found
     assert "LeftAnti" not in found and "Aggregate" not in found, "repeated and missing values are found before"
+
+
+def test_purge_reads_its_steps_from_files(spark):
+    link = "child_table string, child_key long, parent_table string, parent_key long, cascade boolean"
+    requested = spark.createDataFrame([("orders", 1), ("orders", 2)], "table_name string, key_value long")
+    links = spark.createDataFrame([("payments", 5, "orders", 1, True), ("payments", 6, "orders", 2, True)], link)
+    kept = spark.createDataFrame([("payments", 6)], requested.schema)
+    going, refused = plan_deletes(requested, links, kept)
+    assert sorted(map(tuple, going.collect())) == [("orders", 1), ("payments", 5)]
+    assert [tuple(r) for r in refused.collect()] == [("orders", 2, "payments")]
+    assert "ExistingRDD" not in _plan(going) + _plan(refused), "Spark would not know their sizes"

@@ -7,10 +7,12 @@ and may in turn keep others. The rounds are joins over the references of affecte
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.session import checkpoint_dir
+from tierline.session import new_work_dir
 
 NODE, CHILD, PARENT = ["table_name", "key_value"], ["child_table", "child_key"], ["parent_table", "parent_key"]
 
@@ -31,24 +33,32 @@ def plan_deletes(requested: DataFrame, links: DataFrame, kept: DataFrame) -> tup
     with its parent. ``kept`` rows never go. Returns all rows that go, and per refused requested
     row ``blocked_by``, the tables whose rows keep it, in order and joined by commas.
     """
-    checkpoint_dir(requested.sparkSession)
-    requested, kept, links = requested.distinct().checkpoint(), kept.distinct().checkpoint(), links.checkpoint()
-    going = layer = requested.join(kept, NODE, "left_anti").checkpoint()
+    spark, steps = requested.sparkSession, count()
+    work = new_work_dir(spark, "purge")
+
+    def written(df: DataFrame) -> DataFrame:
+        """Cut the lineage. Unlike a checkpoint, files tell Spark their size and are read by column."""
+        path = f"{work}/{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    requested, kept, links = written(requested.distinct()), written(kept.distinct()), written(links)
+    going = layer = written(requested.join(kept, NODE, "left_anti"))
     while not layer.isEmpty():
         below = _nodes(links.where("cascade").join(_as(layer, PARENT), PARENT, "left_semi"), CHILD)
-        layer = below.join(kept, NODE, "left_anti").join(going, NODE, "left_anti").checkpoint()
+        layer = written(below.join(kept, NODE, "left_anti").join(going, NODE, "left_anti"))
         going = going.unionByName(layer)
-    going = going.checkpoint()
-    near = links.join(_as(going.unionByName(requested).distinct(), PARENT), PARENT, "left_semi").checkpoint()
+    going = written(going)
+    near = written(links.join(_as(going.unionByName(requested).distinct(), PARENT), PARENT, "left_semi"))
     refused, left = kept, going.count()
     while True:
         held = near.join(_as(going, PARENT), PARENT, "left_semi").join(_as(going, CHILD), CHILD, "left_anti")
-        blocked = _nodes(held, PARENT).checkpoint()
+        blocked = written(_nodes(held, PARENT))
         refused = refused.unionByName(blocked)
         going = going.join(blocked, NODE, "left_anti")
         # What no longer has a parent that goes stays, unless it was requested itself.
         belongs = _nodes(near.where("cascade").join(_as(going, PARENT), PARENT, "left_semi"), CHILD)
-        going = going.join(belongs.unionByName(requested).distinct(), NODE, "left_semi").checkpoint()
+        going = written(going.join(belongs.unionByName(requested).distinct(), NODE, "left_semi"))
         before, left = left, going.count()
         if left == before:
             break
