@@ -207,6 +207,38 @@ def test_shared_runs_equal_a_slow_search():
         assert [s.tolist() for s in boilerplate.shared_words(pages)] == want
 
 
+def test_run_counts_equal_a_slow_count():
+    for seed in range(40):
+        draw = random.Random(seed)
+        pages = [[draw.choice("abc") for _ in range(draw.randint(0, 14))] for _ in range(draw.randint(1, 8))]
+        own = [draw.choice("xyz") for _ in pages]  # pages with the same article count as one
+        having = collections.defaultdict(set)
+        for page, article in zip(pages, own):
+            for i in range(len(page) - 3):
+                having[tuple(page[i:i + 4])].add(article)
+        want = [[len(having[tuple(page[i:i + 4])]) for i in range(len(page) - 3)] for page in pages]
+        assert [c[:max(0, len(p) - 3)].tolist() for c, p in zip(boilerplate.count_runs(pages, own), pages)] == want
+
+
+@pytest.mark.parametrize("group", [4, 2_000])
+def test_articles_lose_the_notices_of_their_host(spark, monkeypatch, group):
+    # Made-up pages: a notice stands in every article and footer; all pages show how one article begins, and quote a licence.
+    notice, teaser, licence = "Write to us about this site.", "How to bake bread at home.", "Free to copy for any use."
+    texts = [f"{teaser if i == 7 else f'Article {i} has this title.'}\n{licence}\nbody {i}" for i in range(24)]
+    texts += texts[7:8] * 12  # copies of one article, each with an advert of its own
+    pages = spark.createDataFrame([(i, f"http://h/{i}", "<article>" + "".join(f"<p>{b}</p>" for b in (*t.split("\n"), notice))
+                                    + f"</article><aside>{teaser}</aside><div class='ad'>buy {i}</div><footer>{notice}</footer>")
+                                   for i, t in enumerate(texts)], "page_id long, url string, html string")
+    monkeypatch.setattr(boilerplate, "GROUP_PAGES", group)
+    assert {r.page_id: r.text for r in boilerplate.extract_text(pages).collect()} == dict(enumerate(texts))
+
+
+def test_pages_with_the_same_surroundings_share_them(spark):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"<article>text {i}</article><footer>all rights are reserved</footer>")
+                                   for i in range(3)], "page_id long, url string, html string")
+    assert [r.n_boilerplate for r in boilerplate.extract_text(pages).collect()] == [4] * 3
+
+
 def test_large_hosts_share_boilerplate_between_all_pages(spark, monkeypatch):
     # Made-up pages: 0 and 20, 1 and 21 and so on share a footer that no other page has.
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<article>text {i}</article><footer>own{i} a{i % 20} b{i % 20} c d</footer>")

@@ -1,11 +1,13 @@
 """Main text of web pages, without what surrounds it.
 
-Markup settles most of a page: text in an article is kept, text in menus, footers, adverts,
-forms, comments and the like is not. What it leaves open is settled by the page's host. The
-words outside articles of many pages of a host form one stream, whose sorted suffixes show
-every run of words that distinct pages share. Such runs are counted as the host's boilerplate.
-Ordinary phrases can be as short, so a page without an article loses only whole blocks that
-many pages of its host have; the others are its text.
+Markup says what a page's text may be: text in an article, not text in menus, footers, adverts,
+forms, comments and the like. What it leaves open is settled by the page's host: every block of
+a page without an article, and blocks of an article that the page also shows around it. The
+words of many pages of a host form one stream, whose sorted suffixes show every run of words
+that distinct pages share, copies of an article being one page. Such runs are the host's
+boilerplate. Ordinary phrases can be as short, so a text loses only blocks that consist of
+such runs from their first word to their last, and only if many pages have them; an article
+loses only notices that a good part of the host's articles have in them and around them.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import collections
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Set
+from collections.abc import Iterator, Mapping, Set
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -30,8 +32,10 @@ RUN = 4
 #: Distinct pages that must have a block before it is cut from a text. On hosts with few pages
 #: a tenth of them is enough, but at least two; paragraphs, which such pages may quote, stay there.
 MANY = 10
+#: Part of the host's articles that must also have a block before it is cut from an article.
+NOTICE_SHARE = 0.1
 #: Pages of a host whose suffixes are sorted together. A larger host is dealt into several such
-#: groups, which then tell each other their runs and blocks.
+#: groups, which then tell each other their runs.
 GROUP_PAGES, MOST_LARGE_HOSTS = 2_000, 100_000
 
 UNSEEN = "script|style|noscript|template|iframe|svg|textarea|title"
@@ -203,20 +207,21 @@ def blocks_of(html: str) -> list[tuple[int, str]]:
     return found
 
 
-def shared_words(pages: list[list[str]], run: int = RUN, known: Set[str] = frozenset()) -> list[np.ndarray]:
-    """For each page's words, which lie in a run of ``run`` words or more that another page has.
+def count_runs(pages: list[list[str]], own: list[str] | None = None, run: int = RUN,
+               known: Mapping[str, int] | None = None) -> list[np.ndarray]:
+    """For each page's words, how many distinct pages have the run of ``run`` words that starts there.
 
     The pages are laid end to end and their suffixes sorted by as many words as a run needs.
-    Suffixes that agree so far lie together; they are boilerplate if they start in pages that
-    differ. Pages with the same words throughout count as one. Runs in ``known``, words joined
-    by blanks, are boilerplate wherever they occur.
+    Suffixes that agree so far lie together. Pages with the same ``own`` text, or without it
+    the same words throughout, count as one. ``known`` has counts from elsewhere for some runs,
+    words joined by blanks; the larger count holds.
     """
     names: dict[str, int] = {}
     sizes = np.array([len(p) + 1 for p in pages])
     stream = np.fromiter((x for i, p in enumerate(pages) for x in (
         *(names.setdefault(w, len(names) + 1) for w in p), -1 - i)), np.int64)
-    same = {}
-    page = np.repeat([same.setdefault(tuple(p), i) for i, p in enumerate(pages)], sizes)
+    same: dict[object, int] = {}
+    page = np.repeat([same.setdefault(p, i) for i, p in enumerate(own or map(tuple, pages))], sizes)
     rank = np.unique(stream, return_inverse=True)[1]
     reach = 1
     while reach < run:  # ranks by twice as many words each time, or as many as are needed
@@ -224,47 +229,56 @@ def shared_words(pages: list[list[str]], run: int = RUN, known: Set[str] = froze
         next_ = np.concatenate([rank[step:], np.zeros(step, np.int64)])
         rank = np.unique(rank * (len(stream) + 1) + next_, return_inverse=True)[1]
         reach += step
-    order = np.argsort(rank, kind="stable")
-    cuts = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    several = np.minimum.reduceat(page[order], cuts) != np.maximum.reduceat(page[order], cuts)
+    counts = np.bincount(np.unique(rank * len(pages) + page) // len(pages))
     if known:
-        words = [w for p in pages for w in (*p, "\n")]  # no known run has a line feed
-        several |= np.array([" ".join(words[i:i + run]) in known for i in order[cuts].tolist()], bool)
-    starts = order[np.repeat(several, np.diff(np.append(cuts, len(order))))]
-    edge = np.zeros(len(stream) + run + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + run, -1)
-    covered = np.cumsum(edge)[:len(stream)] > 0
-    ends = np.cumsum(sizes)
-    return [covered[e - n:e - 1] for e, n in zip(ends.tolist(), sizes.tolist())]
+        words = [w for p in pages for w in (*p, "\n\n")]  # no known run has two line feeds
+        first = np.unique(rank, return_index=True)[1]
+        counts = np.maximum(counts, [known.get(" ".join(words[i:i + run]), 0) for i in first.tolist()])
+    return [c[:-1] for c in np.split(counts[rank], np.cumsum(sizes)[:-1])]
+
+
+def shared_words(pages: list[list[str]], own: list[str] | None = None, run: int = RUN,
+                 known: Mapping[str, int] | None = None) -> list[np.ndarray]:
+    """For each page's words, which lie in a run of ``run`` words or more that another page has."""
+    found = []
+    for counts in count_runs(pages, own, run, known):
+        starts = counts > 1
+        covered = starts.copy()
+        for i in range(1, run):
+            covered[i:] |= starts[:-i]
+        found.append(covered)
+    return found
 
 
 def _digest(text: str) -> str:
     return blake2b(text.encode(), digest_size=16).hexdigest()
 
 
-def blocks_in(pages: list[list[str]]) -> dict[str, set[str]]:
-    """The digest of every block, with those of up to MANY distinct pages that have it."""
-    found: dict[str, set[str]] = {}
-    for blocks in pages:
-        page = _digest(" ".join(blocks))
-        for block in set(blocks):
-            has = found.setdefault(_digest(block), set())
-            if len(has) < MANY:
-                has.add(page)
-    return found
+def bordered(block: str) -> list[str]:
+    """The block's words, the first and last marked as such, and as many more as a run needs."""
+    words = f"\n{block}\n".split(" ")
+    return words + ["\n"] * (RUN - len(words))
+
 
+def repeated_in_article(article: list[str], rest: list[str]) -> list[str]:
+    """The article's blocks of a run or more that the page also shows around it, every word marked."""
+    around = f" {' '.join(rest)} "
+    return ["\t" + b.replace(" ", " \t") for b in article if b.count(" ") >= RUN - 1 and f" {b} " in around]
 
-def runs_in(pages: list[list[str]], run: int = RUN) -> dict[str, set[str]]:
-    """Every run of ``run`` words, with the digests of up to two distinct pages that have it."""
+
+def runs_in(pages: list[list[str]], own: list[str], run: int = RUN) -> dict[str, set[str]]:
+    """Every run of ``run`` words, within and across blocks, with up to MANY distinct pages that have it.
+
+    Runs that articles repeat have all such pages.
+    """
     found: dict[str, set[str]] = {}
-    for blocks in pages:
-        text = " ".join(blocks)
-        page, words = _digest(text), text.split()
-        for i in range(len(words) - run + 1):
-            has = found.setdefault(" ".join(words[i:i + run]), set())
-            if len(has) < 2:
-                has.add(page)
+    for blocks, page in zip(pages, own):
+        for words in ([w for b in blocks for w in b.split(" ")], [w for b in blocks for w in bordered(b)]):
+            for i in range(len(words) - run + 1):
+                part = " ".join(words[i:i + run])
+                has = found.setdefault(part, set())
+                if len(has) < MANY or "\t" in part:
+                    has.add(page)
     return found
 
 
@@ -272,7 +286,7 @@ def extract_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url"
     """The main text of every page, blocks joined by line feeds.
 
     Returns ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_boilerplate``, the words
-    outside the page's article that other pages of its host share. Null and empty html give
+    outside the page's article that pages of its host with other articles share. Null and empty html give
     an empty text. Repeated rows stay. Pages without a url form a host of their own. Other
     columns are left out. ``pages`` is read several times and has to be the same each time.
     """
@@ -289,56 +303,69 @@ def extract_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url"
             out = []
             for page, host, key in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4))):
                 blocks = blocks_of(page or "")
-                article = "\n".join(t for kind, t in blocks if kind == ARTICLE)
+                article = [t for kind, t in blocks if kind == ARTICLE]
                 rest = [t for kind, t in blocks if kind != ARTICLE]
                 kept = [OUTSIDE if article else kind for kind, _ in blocks if kind != ARTICLE]
-                out.append((key % large.get(host, 1), article, rest, kept))
-            lane, article, rest, kept = zip(*out) if out else [()] * 4
+                own = article or [t for kind, t in blocks if kind != OUTSIDE] or rest
+                open_ = repeated_in_article(article, rest)
+                out.append((key % large.get(host, 1), "\n".join(article), rest + open_, kept + [ARTICLE] * len(open_),
+                            _digest("\n".join(own))))
+            lane, article, rest, kept, own = zip(*out) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(3), pa.array(lane, pa.int64()), pa.array(article, pa.string()),
-                 pa.array(rest, pa.list_(pa.string())), pa.array(kept, pa.list_(pa.int32()))],
-                ["_id", "_url", "_host", "_lane", "text", "rest", "kept"])
+                 pa.array(rest, pa.list_(pa.string())), pa.array(kept, pa.list_(pa.int32())), pa.array(own, pa.string())],
+                ["_id", "_url", "_host", "_lane", "text", "rest", "kept", "own"])
 
     def parse_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = pa.array(large, pa.string())
         return parse(b.filter(pc.is_in(b.column(3), value_set=hosts)) for b in batches)
 
-    def list_parts(table: pa.Table) -> pa.Table:
-        rest = table["rest"].to_pylist()
-        runs, blocks = runs_in(rest), blocks_in(rest)
-        n = len(runs) + len(blocks)
-        return pa.table([pa.array([table["_host"][0].as_py()] * n, pa.string()), pa.array([table["_lane"][0].as_py()] * n, pa.int64()),
-                         pa.array([*runs, *blocks], pa.string()), pa.array([2] * len(runs) + [MANY] * len(blocks), pa.int64()),
-                         pa.array([list(p) for p in (*runs.values(), *blocks.values())], pa.list_(pa.string()))],
-                        ["_host", "_lane", "part", "least", "pages"])
+    def list_runs(table: pa.Table) -> pa.Table:
+        own = table["own"].to_pylist()
+        runs = {**runs_in(table["rest"].to_pylist(), own), "\t": set(own)}  # the last stands for all pages
+        return pa.table([pa.array([table["_host"][0].as_py()] * len(runs), pa.string()),
+                         pa.array([table["_lane"][0].as_py()] * len(runs), pa.int64()),
+                         pa.array(list(runs), pa.string()), pa.array(map(len, runs.values()), pa.int64()),
+                         pa.array([[] if "\t" in run else list(p) for run, p in runs.items()], pa.list_(pa.string()))],
+                        ["_host", "_lane", "run", "n", "pages"])
 
     def settle(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        rest = table["rest"].to_pylist()
-        known = set(elsewhere["part"].to_pylist())
-        shared = shared_words([[w for block in blocks for w in block.split()] for blocks in rest], known=known)
-        kinds = table["kept"].to_pylist()
-        texts = table["text"].to_pylist()
+        rest, kinds, own, texts = (table[c].to_pylist() for c in ("rest", "kept", "own", "text"))
+        known = dict(zip(elsewhere["run"].to_pylist(), elsewhere["n"].to_pylist()))
+        shared = shared_words([[w for b, kind in zip(*page) if kind != ARTICLE for w in b.split(" ")] for page in zip(rest, kinds)],
+                              own, known=known)
         if any(kind != OUTSIDE for page in kinds for kind in page):
-            least = MANY
-            if table["_host"][0].as_py() not in large:
-                least = min(MANY, max(2, -(-len({" ".join(blocks) for blocks in rest}) // 10)))
-            has = {block: len(pages) for block, pages in blocks_in(rest).items()}
-            needed = {OPEN: least, PARAGRAPH: MANY}
+            least = MANY if table["_host"][0].as_py() in large else min(MANY, max(2, -(-len(set(own)) // 10)))
+            articles = known.get("\t", len(set(own)))
+            needed = {OPEN: least, PARAGRAPH: MANY, ARTICLE: max(MANY, NOTICE_SHARE * articles)}
+            counts = count_runs([[w for b in blocks for w in bordered(b)] for blocks in rest], own, known=known)
             for i, page in enumerate(kinds):
-                if any(kind != OUTSIDE for kind in page):
-                    texts[i] = "\n".join(b for b, kind in zip(rest[i], page) if kind != OUTSIDE
-                                         and (d := _digest(b)) not in known and has[d] < needed[kind])
+                if all(kind == OUTSIDE for kind in page):
+                    continue
+                left, cut, at = [], set(), 0
+                for block, kind in zip(rest[i], page):
+                    end = at + max(RUN, block.count(" ") + 1)
+                    repeated = kind != OUTSIDE and counts[i][at:end - RUN + 1].min() >= needed[kind]
+                    if repeated and kind == ARTICLE:
+                        cut.add(block.replace("\t", ""))
+                    elif not repeated and kind != OUTSIDE:
+                        left.append(block)
+                    at = end
+                texts[i] = "\n".join([b for b in texts[i].split("\n") if b not in cut] if texts[i] else left)
         return pa.table([table["_id"], table["_url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()),
                          pa.array([int(s.sum()) for s in shared], pa.int64())],
                         ["_id", "_url", "text", "n_chars", "n_boilerplate"])
 
-    parsed_as = f"{ids}, _host string, _lane long, text string, rest array<string>, kept array<int>"
-    # Runs and blocks that enough pages in several groups of a large host have, for each of these groups.
-    listed = rows.where(F.lit(bool(large))).mapInArrow(parse_large, parsed_as).select("_host", "_lane", "rest").groupBy(
-        "_host", "_lane").applyInArrow(list_parts, "_host string, _lane long, part string, least long, pages array<string>")
-    across = listed.groupBy("_host", "part", "least").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("n"), F.collect_list("_lane").alias("lanes")).where(
-        (F.size("lanes") > 1) & (F.col("n") >= F.col("least"))).select("_host", F.explode("lanes").alias("_lane"), "part")
+    parsed_as = f"{ids}, _host string, _lane long, text string, rest array<string>, kept array<int>, own string"
+    # Runs that pages in several groups of a large host have, for each of these groups. What articles
+    # repeat is weighed against all articles, so there it is enough to count copies once in each group.
+    listed = rows.where(F.lit(bool(large))).mapInArrow(parse_large, parsed_as).select("_host", "_lane", "rest", "own").groupBy(
+        "_host", "_lane").applyInArrow(list_runs, "_host string, _lane long, run string, n long, pages array<string>")
+    across = listed.groupBy("_host", "run").agg(
+        F.when(F.col("run").contains("\t"), F.sum("n")).otherwise(
+            F.size(F.array_distinct(F.flatten(F.collect_list("pages"))))).alias("n"), F.collect_list("_lane").alias("lanes")).where(
+        (F.size("lanes") > 1) & (F.col("n") >= F.when(F.col("run").rlike("[\n\t]"), MANY).otherwise(2))).select(
+        "_host", F.explode("lanes").alias("_lane"), "run", "n")
     settled = rows.mapInArrow(parse, parsed_as).groupBy("_host", "_lane").cogroup(across.groupBy("_host", "_lane")).applyInArrow(
         settle, f"{ids}, text string, n_chars long, n_boilerplate long")
     return settled.withColumnsRenamed({"_id": page_id, "_url": url})
